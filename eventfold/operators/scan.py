@@ -10,9 +10,10 @@ each key's order range into buckets and runs in two levels:
    into every bucket, which an equi-join on ``(key, bucket)`` adds to the rows.
 
 Buckets are ranges of the first order column, so rows with equal order share a bucket
-and bucket order agrees with row order.  The bucket width is derived inside the plan
-from the data (a scalar subquery over min, max and count) so that a bucket holds
-about ``rows_per_bucket`` rows of all keys together, whatever the scale.
+and bucket order agrees with row order.  The bucket width is derived
+from the data (min, max and count of the first order column, measured once per job
+by ``set_bucket_width``) so that a bucket holds about ``rows_per_bucket`` rows of all
+keys together, whatever the scale.
 
 Supported running aggregates (``Running.kind``):
 
@@ -47,28 +48,42 @@ class Running:
     inclusive: bool = True
 
 
-def bucket_width(df: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
-    """Width of an order bucket as a scalar-subquery column.
+WIDTH_CONF = "eventfold.scan.bucketWidth"
 
-    The order range is cut into about ``count / rows_per_bucket`` equal pieces.
-    """
-    stats = df.agg(
-        F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(F.lit(1)).alias("n")
-    )
-    width = F.greatest(
-        F.lit(1.0),
-        F.ceil(
-            (F.col("hi").cast("double") - F.col("lo").cast("double") + 1.0)
-            * F.lit(float(rows_per_bucket))
-            / F.greatest(F.col("n"), F.lit(1)).cast("double")
-        ).cast("double"),
-    )
-    return stats.select(F.coalesce(width, F.lit(1.0)).alias("w")).scalar()
+
+def bucket_width(df: DataFrame, col: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> float:
+    """Bucket width that cuts ``col``'s range into about ``count / rows_per_bucket``
+    equal pieces.  Runs one small aggregate (min, max, count of one column)."""
+    row = df.agg(
+        F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).first()
+    if row is None or row["lo"] is None:
+        return 1.0
+    span = row["hi"] - row["lo"] + 1.0
+    return max(1.0, float(-(-span * rows_per_bucket // max(row["n"], 1))))
+
+
+def set_bucket_width(logs: list[DataFrame], col: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> float:
+    """Measure one width for a job over ``logs`` (their union) and keep it in the
+    session conf, so every scan of the job buckets alike without measuring again."""
+    union = logs[0].select(col)
+    for other in logs[1:]:
+        union = union.unionByName(other.select(col))
+    width = bucket_width(union, col, rows_per_bucket)
+    union.sparkSession.conf.set(WIDTH_CONF, repr(width))
+    return width
+
+
+def _resolve_width(df: DataFrame, col: str, rows_per_bucket: int) -> float:
+    conf = df.sparkSession.conf.get(WIDTH_CONF, None)
+    if conf:
+        return float(conf)
+    return bucket_width(df, col, rows_per_bucket)
 
 
-def with_bucket(df: DataFrame, col: str, width: Column) -> DataFrame:
+def with_bucket(df: DataFrame, col: str, width: float) -> DataFrame:
     """Add the bucket number of ``col``; monotone in ``col`` for any positive width."""
-    return df.withColumn(_B, F.floor(F.col(col).cast("double") / width))
+    return df.withColumn(_B, F.floor(F.col(col).cast("double") / F.lit(float(width))))
 
 
 def ordered_scan(
@@ -78,7 +93,7 @@ def ordered_scan(
     aggs: list[Running],
     totals: list[Running] | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    width: Column | None = None,
+    width: float | None = None,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
@@ -91,7 +106,7 @@ def ordered_scan(
     assert isinstance(first, str), "the first order column must be a column name"
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     if width is None:
-        width = bucket_width(df, first, rows_per_bucket)
+        width = _resolve_width(df, first, rows_per_bucket)
 
     part = keys + [_B]
     base = with_bucket(df, first, width)

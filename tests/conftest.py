@@ -70,10 +70,19 @@ def _normal(frame: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]").astype(str)
         else:
-            out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else _plain(v))
+            out[c] = s.map(lambda v: None if _missing(v) else _plain(v))
     return out.astype(str)
 
 
+def _missing(v) -> bool:
+    if v is None:
+        return True
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
 def _plain(v):
     if isinstance(v, float) and v.is_integer():
         return int(v)
