@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.operators.scan import set_bucket_width
-from eventfold.plans import admin, feed, moves, quality, routing, tables, ticks
+from eventfold.plans import admin, feed, heartbeats as beats, moves, quality, rebuild, routing, tables, ticks
 from eventfold.sources.logs import read_table
 
 
@@ -210,3 +210,45 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per session: start, end, pauses and ticks."""
     statuses, tick_log = _scanned(spark, folder, "status_log", "tick_log")
     return quality.session_summary(statuses, tick_log)
+
+
+def heartbeats(spark: SparkSession, folder: str) -> DataFrame:
+    """500 ms heartbeats for every game while its status says it runs."""
+    (statuses,) = _scanned(spark, folder, "status_log")
+    return beats.heartbeats(statuses)
+
+
+def rebuild_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Status history derived from SPACE commands and end events alone."""
+    inputs, statuses = _scanned(spark, folder, "input_log", "status_log")
+    return rebuild.rebuild_lifecycle(inputs, statuses)
+
+
+def rebuild_directions(spark: SparkSession, folder: str) -> DataFrame:
+    """Direction history derived from movement presses."""
+    inputs, statuses = _scanned(spark, folder, "input_log", "status_log")
+    return rebuild.rebuild_directions(inputs, statuses)
+
+
+def rebuild_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Snake positions and first conflict per session, from ticks and directions."""
+    tick_log, directions, statuses = _scanned(spark, folder, "tick_log", "direction_log", "status_log")
+    return rebuild.rebuild_paths(tick_log, directions, statuses)
+
+
+def status_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded statuses that disagree with the rebuilt lifecycle."""
+    inputs, statuses = _scanned(spark, folder, "input_log", "status_log")
+    return rebuild.status_drift(inputs, statuses)
+
+
+def direction_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded directions that disagree with the rebuilt direction history."""
+    inputs, statuses, directions = _scanned(spark, folder, "input_log", "status_log", "direction_log")
+    return rebuild.direction_drift(inputs, statuses, directions)
+
+
+def entry_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded board entries compared with those implied by seeds and rebuilt paths."""
+    entries, tick_log, directions, statuses = _scanned(spark, folder, "entry_log", "tick_log", "direction_log", "status_log")
+    return rebuild.entry_drift(entries, tick_log, directions, statuses)

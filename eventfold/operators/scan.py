@@ -28,6 +28,7 @@ as a per-key total over all rows (``totals``).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,12 +54,16 @@ WIDTH_CONF = "eventfold.scan.bucketWidth"
 
 def bucket_width(df: DataFrame, col: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> float:
     """Bucket width that cuts ``col``'s range into about ``count / rows_per_bucket``
-    equal pieces.  Runs one small aggregate (min, max, count of one column)."""
+    equal pieces.  Runs one small aggregate (min, max, count of one column).
+
+    When the input has at most ``rows_per_bucket`` rows, no key can exceed that
+    bound, and the width is infinite: scans then need no bucketing at all.
+    """
     row = df.agg(
         F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
-    if row is None or row["lo"] is None:
-        return 1.0
+    if row is None or row["lo"] is None or row["n"] <= rows_per_bucket:
+        return math.inf
     span = row["hi"] - row["lo"] + 1.0
     return max(1.0, float(-(-span * rows_per_bucket // max(row["n"], 1))))
 
@@ -108,6 +113,9 @@ def ordered_scan(
     if width is None:
         width = _resolve_width(df, first, rows_per_bucket)
 
+    if math.isinf(width):
+        return _single_level(df, keys, order_cols, aggs, totals)
+
     part = keys + [_B]
     base = with_bucket(df, first, width)
 
@@ -222,3 +230,44 @@ def ordered_scan(
     result = joined.withColumns(out)
     drop = [c for c in result.columns if c.startswith(("_inc_", "_exc_", "_m_", "_mx_", "_c_", "_cm_"))]
     return result.drop(*drop, _B)
+
+
+def _single_level(df: DataFrame, keys: list[str], order_cols: list[Column], aggs: list[Running], totals: list[Running]) -> DataFrame:
+    """The same aggregates as one window per key, for inputs small enough that one
+    key's rows fit a task."""
+    w_inc = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    w_exc = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    w_all = Window.partitionBy(*keys)
+    cols = {}
+    for a in aggs:
+        w = w_inc if a.inclusive else w_exc
+        if a.kind == "sum":
+            cols[a.name] = F.coalesce(F.sum(a.expr).over(w), F.lit(0))
+        elif a.kind == "max":
+            cols[a.name] = F.max(a.expr).over(w)
+        elif a.kind == "last":
+            cols[a.name] = F.last(a.expr, ignorenulls=True).over(w)
+        elif a.kind == "maxsum":
+            cols["_s_" + a.name] = F.sum(a.expr).over(w_inc)
+        else:
+            raise ValueError(f"unknown running aggregate {a.kind!r}")
+    for t in totals:
+        if t.kind == "sum":
+            cols[t.name] = F.sum(t.expr).over(w_all)
+        elif t.kind == "max":
+            cols[t.name] = F.max(t.expr).over(w_all)
+        elif t.kind == "last":
+            cols[t.name] = F.max_by(t.expr, F.when(t.expr.isNotNull(), F.struct(*order_cols))).over(w_all)
+        else:
+            cols["_s_" + t.name] = F.sum(t.expr).over(w_inc)
+    out = df.withColumns(cols)
+    more = {}
+    for a in aggs:
+        if a.kind == "maxsum":
+            more[a.name] = F.max(F.col("_s_" + a.name)).over(w_inc if a.inclusive else w_exc)
+    for t in totals:
+        if t.kind == "maxsum":
+            more[t.name] = F.max(F.col("_s_" + t.name)).over(w_all)
+    if more:
+        out = out.withColumns(more)
+    return out.drop(*[c for c in out.columns if c.startswith("_s_")])
