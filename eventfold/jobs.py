@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.operators.scan import set_bucket_width
-from eventfold.plans import admin, feed, heartbeats as beats, moves, quality, rebuild, routing, tables, ticks
+from eventfold.plans import admin, feed, heartbeats as beats, moves, quality, rebuild, routing, snapshots, tables, ticks
+from eventfold.sources import raw
 from eventfold.sources.logs import read_table
 
 
@@ -252,3 +253,63 @@ def entry_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Recorded board entries compared with those implied by seeds and rebuilt paths."""
     entries, tick_log, directions, statuses = _scanned(spark, folder, "entry_log", "tick_log", "direction_log", "status_log")
     return rebuild.entry_drift(entries, tick_log, directions, statuses)
+
+
+def decode_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Board-entry and cell-usage topic records decoded into typed rows."""
+    (records,) = _logs(spark, folder, "raw_records")
+    return raw.decode_entries(records)
+
+
+def decode_changelogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Status and direction topic records decoded into typed changelog rows."""
+    (records,) = _logs(spark, folder, "raw_records")
+    return raw.decode_changelogs(records)
+
+
+def decode_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tick topic records decoded into typed tick times."""
+    (records,) = _logs(spark, folder, "raw_records")
+    return raw.decode_ticks(records)
+
+
+def decode_queues(spark: SparkSession, folder: str) -> DataFrame:
+    """Snake-queue topic records decoded into ordered entry arrays."""
+    (records,) = _logs(spark, folder, "raw_records")
+    return raw.decode_queues(records)
+
+
+def decode_enriched_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched tick commands decoded into typed rows."""
+    (records,) = _logs(spark, folder, "raw_records")
+    return raw.decode_enriched_ticks(records)
+
+
+def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records that fail their topic's decoding rules."""
+    (records,) = _logs(spark, folder, "raw_records")
+    return raw.quarantine_payloads(records)
+
+
+def encode_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Board entries exported as keyed JSON messages."""
+    (entries,) = _logs(spark, folder, "entry_log")
+    return raw.encode_entries(entries)
+
+
+def encode_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Current cell occupancy exported as JSON messages under composite cell keys."""
+    (entries,) = _logs(spark, folder, "entry_log")
+    return raw.encode_occupancy(tables.cell_occupancy(entries))
+
+
+def status_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-status table built in two loads merged as upserts with deletes."""
+    (statuses,) = _logs(spark, folder, "status_log")
+    return snapshots.status_snapshot_merge(spark, statuses)
+
+
+def occupancy_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell-occupancy table built in two loads merged as upserts."""
+    (entries,) = _logs(spark, folder, "entry_log")
+    return snapshots.occupancy_snapshot_merge(spark, entries)
