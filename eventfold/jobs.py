@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventfold.operators.scan import set_bucket_width
 from eventfold.plans import admin, feed, heartbeats as beats, moves, quality, rebuild, routing, snapshots, tables, ticks
 from eventfold.sources import raw
+from eventfold.streaming import jobs as streams
 from eventfold.sources.logs import read_table
 
 
@@ -313,3 +314,57 @@ def occupancy_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Cell-occupancy table built in two loads merged as upserts."""
     (entries,) = _logs(spark, folder, "entry_log")
     return snapshots.occupancy_snapshot_merge(spark, entries)
+
+
+def route_input_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Key presses routed by a stream into one sink partitioned by route."""
+    return streams.route_input_stream(spark, folder)
+
+
+def change_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Display messages published by a stream over the entry and status logs."""
+    return streams.change_feed_stream(spark, folder)
+
+
+def status_transitions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """SPACE commands judged by a stream against the status as of their order."""
+    set_bucket_width(_logs(spark, folder, "input_log", "status_log"))
+    return streams.status_transitions_stream(spark, folder)
+
+
+def validate_moves_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Movement presses labelled by a stream using state as of their order."""
+    set_bucket_width(_logs(spark, folder, "input_log", "status_log", "direction_log"))
+    return streams.validate_moves_stream(spark, folder)
+
+
+def evaluate_ticks_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks evaluated by a stream against direction, head, tail and occupancy."""
+    set_bucket_width(_logs(spark, folder, "tick_log", "direction_log", "entry_log"))
+    return streams.evaluate_ticks_stream(spark, folder)
+
+
+def active_games_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The set of active games maintained by a stream over the status log."""
+    return streams.active_games_stream(spark, folder)
+
+
+def heartbeats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """500 ms heartbeats emitted by a stream, driven by event time."""
+    set_bucket_width(_logs(spark, folder, "status_log"))
+    return streams.heartbeats_stream(spark, folder)
+
+
+def status_table_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-status table kept by a stream of upserts and deletes."""
+    return streams.status_table_stream(spark, folder)
+
+
+def occupancy_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-cell occupancy table kept by a stream of upserts."""
+    return streams.occupancy_stream(spark, folder)
+
+
+def decode_entries_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Board-entry records decoded by a stream, with a quarantine sink."""
+    return streams.decode_entries_stream(spark, folder)

@@ -283,12 +283,14 @@ def _key_ok(topic: str) -> Column:
     return F.col("msg_key").isNotNull()
 
 
-def decode_entries(raw: DataFrame) -> DataFrame:
+def decode_entries(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     """Board-entry and cell-usage records as typed rows, deletes included.
 
     For cell usage the game id comes from the JSON cell key, otherwise it is the
     message key.  A null payload with a valid key is a delete with null values.
+    ``keep_position`` also keeps each message's partition and offset.
     """
+    position = ["kafka_partition", "kafka_offset"] if keep_position else []
     out = None
     for topic in ENTRY_TOPICS:
         p = _parsed(raw, [topic])
@@ -296,7 +298,7 @@ def decode_entries(raw: DataFrame) -> DataFrame:
         value = entry_value(F.col("_v"))
         delete = F.col("payload").isNull()
         rows = p.filter(_key_ok(topic) & (delete | _reason(topic).isNull())).select(
-            "rec_id", "topic", game.alias("game_id"), "ts",
+            "rec_id", "topic", *position, game.alias("game_id"), "ts",
             F.when(~delete, value.x).alias("x"), F.when(~delete, value.y).alias("y"),
             F.when(~delete, value.busy).alias("busy"), F.when(~delete, value.kind).alias("kind"),
             delete.alias("deleted"),
@@ -355,11 +357,11 @@ def decode_enriched_ticks(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_payloads(raw: DataFrame) -> DataFrame:
+def quarantine_payloads(raw: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """Every distinct message that breaks its topic's rules, with the first broken
     rule as reason.  Null payloads never land here."""
     out = None
-    for topic in ALL_TOPICS:
+    for topic in topics or ALL_TOPICS:
         p = _parsed(raw, [topic])
         bad = p.filter(F.col("payload").isNotNull()).withColumn("reason", _reason(topic)).filter(
             F.col("reason").isNotNull()
