@@ -8,6 +8,7 @@ that run ordered scans first measure one bucket width over the logs they scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventfold.operators.scan import set_bucket_width
 from eventfold.plans import admin, feed, heartbeats as beats, moves, quality, rebuild, routing, snapshots, tables, ticks
@@ -368,3 +369,16 @@ def occupancy_stream(spark: SparkSession, folder: str) -> DataFrame:
 def decode_entries_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Board-entry records decoded by a stream, with a quarantine sink."""
     return streams.decode_entries_stream(spark, folder)
+
+
+def paths_from_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Path rebuild driven by heartbeats generated from status intervals."""
+    statuses, directions, tick_log = _logs(spark, folder, "status_log", "direction_log", "tick_log")
+    timed = [df.select(F.unix_micros("ts").alias("_t")) for df in (statuses, directions, tick_log)]
+    set_bucket_width(timed, col="_t")
+    return rebuild.paths_from_heartbeats(statuses, directions)
+
+
+def late_rows_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows a watermarked stream over the five logs would drop as late."""
+    return streams.late_rows_stream(spark, folder)

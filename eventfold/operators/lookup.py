@@ -51,7 +51,9 @@ def lookup_asof(
     strictly before the event in ``order`` (default ``seq, sub``).
 
     The struct is null when the key has no earlier state row; its fields are null when
-    the newest earlier row is a delete.  Every event row is kept (left semantics).
+    the newest earlier row is a delete.  Every distinct event row is kept once (left
+    semantics): exact repeats of events collapse in the same shuffle that partitions
+    the rows for the scan.
     """
     order = order or ["seq", "sub"]
     ev = events.withColumn(_SIDE, F.lit(0))
@@ -70,7 +72,7 @@ def lookup_asof(
     # state values themselves break any remaining tie deterministically.
     scan_order = list(order) + [_SIDE] + [s.name for s in states]
     aggs = [Running(s.name, "last", F.col(s.name)) for s in states]
-    out = ordered_scan(union, keys, scan_order, aggs, rows_per_bucket=rows_per_bucket)
+    out = ordered_scan(union, keys, scan_order, aggs, rows_per_bucket=rows_per_bucket, dedupe=True)
     return out.filter(F.col(_SIDE) == 0).drop(_SIDE)
 
 

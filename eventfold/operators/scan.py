@@ -99,12 +99,15 @@ def ordered_scan(
     totals: list[Running] | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     width: float | None = None,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
     ``order`` must be a total order for the results to be deterministic; its first
     element must be a numeric column name (it defines the buckets).  ``totals`` adds
     per-key aggregates over all rows (their ``inclusive`` flag is ignored).
+    ``dedupe`` first drops exact repeats of rows; it is done after the rows are
+    partitioned for the window, so the same shuffle serves both.
     """
     totals = totals or []
     first = order[0]
@@ -114,10 +117,14 @@ def ordered_scan(
         width = _resolve_width(df, first, rows_per_bucket)
 
     if math.isinf(width):
+        if dedupe:
+            df = df.repartition(*keys).dropDuplicates()
         return _single_level(df, keys, order_cols, aggs, totals)
 
     part = keys + [_B]
     base = with_bucket(df, first, width)
+    if dedupe:
+        base = base.repartition(*part).dropDuplicates()
 
     # Level 1: running values inside each (key, bucket).
     w_inc = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)

@@ -60,13 +60,13 @@ def inputs_with_status(inputs: DataFrame, statuses: DataFrame) -> DataFrame:
     The status is that of the newest status row of the key with strictly smaller
     order, null when there is none or it is a delete.  Presses are all kept.
     """
-    seen = lookup_asof(inputs.distinct(), ["key"], [State("_st", statuses, {"status": "status"})])
+    seen = lookup_asof(inputs, ["key"], [State("_st", statuses, {"status": "status"})])
     return seen.select("key", "seq", "sub", "ts", "value", F.col("_st.status").alias("status"))
 
 
 def moves_with_status(inputs: DataFrame, statuses: DataFrame) -> DataFrame:
     """Movement presses with their status as of arrival; presses without one drop."""
-    moves = inputs.filter(is_move_key("value")).distinct()
+    moves = inputs.filter(is_move_key("value"))
     seen = lookup_asof(moves, ["key"], [State("_st", statuses, {"status": "status"})])
     return seen.filter(F.col("_st.status").isNotNull()).select(
         "key", "seq", "sub", "ts", "value", F.col("_st.status").alias("status")
@@ -81,7 +81,7 @@ def validate_moves(inputs: DataFrame, statuses: DataFrame, directions: DataFrame
     ``no_direction``, ``reversal`` (the intended direction opposes the current one),
     else ``accepted``.  Repeating the current direction is accepted.
     """
-    moves = inputs.filter(is_move_key("value")).distinct()
+    moves = inputs.filter(is_move_key("value"))
     seen = lookup_asof(
         moves,
         ["key"],

@@ -390,3 +390,27 @@ def entry_drift(entries: DataFrame, ticks: DataFrame, directions: DataFrame, sta
         .when(~same, F.lit("different"))
     )
     return both.withColumn("drift", drift).filter(F.col("drift").isNotNull())
+
+
+HEARTBEAT_ORDER = ["_t", "_seq", "_sub"]
+_AFTER_STATE = 9223372036854775807
+
+
+def paths_from_heartbeats(statuses: DataFrame, directions: DataFrame, period_ms: int = 500) -> DataFrame:
+    """The path rebuild driven by heartbeats generated from status intervals.
+
+    Generated heartbeats have no arrival order, so every row is ordered by event time
+    (microseconds), then by ``(seq, sub)``; a heartbeat sorts after status and
+    direction rows of the same instant, so it sees a direction set at that instant.
+    """
+    from eventfold.plans.heartbeats import heartbeats
+
+    def timed(df: DataFrame) -> DataFrame:
+        return df.withColumns({"_t": F.unix_micros("ts"), "_seq": F.col("seq"), "_sub": F.col("sub")})
+
+    beats = heartbeats(statuses, period_ms).select(
+        "key", F.col("tick_ts").alias("ts"), F.unix_micros("tick_ts").alias("_t"),
+        F.lit(_AFTER_STATE).alias("_seq"), F.lit(0).cast("bigint").alias("_sub"),
+    )
+    paths = rebuild_paths(beats, timed(directions), timed(statuses.distinct()), order=HEARTBEAT_ORDER)
+    return paths.select("key", F.col("ts").alias("tick_ts"), "session", "step", "x", "y", "conflict")

@@ -58,7 +58,7 @@ def command_outcomes(inputs: DataFrame, statuses: DataFrame) -> DataFrame:
     ``prior_status`` is the newest status row of the key strictly before the press
     (null when none or a delete); ``outcome`` follows ``next_status``.
     """
-    commands = inputs.filter(is_admin_key("value")).distinct()
+    commands = inputs.filter(is_admin_key("value"))
     seen = lookup_asof(commands, ["key"], [State("_st", statuses, {"status": "status"})])
     return seen.select(
         "key", "seq", "sub", "ts", "value",

@@ -22,9 +22,9 @@ OCCUPANCY_SNAPSHOT_MERGE_SQL = CELL_OCCUPANCY_SQL
 
 def split_loads(rows: DataFrame, at: dt.datetime = SPLIT_AT) -> tuple[DataFrame, DataFrame]:
     """Distinct rows with ``ts`` before ``at``, and the rest."""
-    at_col = F.lit(at).cast("timestamp")
+    before = F.coalesce(F.col("ts") < F.lit(at).cast("timestamp"), F.lit(False))
     distinct = rows.distinct()
-    return distinct.filter(F.col("ts") < at_col), distinct.filter(~(F.col("ts") < at_col))
+    return distinct.filter(before), distinct.filter(~before)
 
 
 def _two_loads(spark: SparkSession, rows: DataFrame, keys: list[str], root: str) -> DataFrame:

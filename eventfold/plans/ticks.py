@@ -68,7 +68,7 @@ def ticks_enriched(ticks: DataFrame, directions: DataFrame, entries: DataFrame)
     heads = entries.filter((F.col("kind") == "SNAKE") & F.col("busy"))
     tails = tail_history(entries)
     seen = lookup_asof(
-        ticks.select("key", "seq", "sub", "ts").distinct(),
+        ticks.select("key", "seq", "sub", "ts"),
         ["key"],
         [
             State("_dir", directions, {"direction": "direction"}),
