@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.operators.scan import set_bucket_width
+from eventfold.operators.scan import WIDTH_CONF, bucket_width, set_bucket_width
 from eventfold.plans import admin, feed, heartbeats as beats, moves, quality, rebuild, routing, snapshots, tables, ticks
 from eventfold.sources import raw
 from eventfold.streaming import jobs as streams
@@ -21,9 +21,20 @@ def _logs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
 
+_WIDTHS: dict[str, float] = {}
+
+
 def _scanned(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Read logs for a job that scans them, sizing scan buckets once per folder.
+
+    The width is measured over all five logs of the folder (an upper bound on any
+    job's rows), once per folder and session; it only sizes buckets, so a stale value
+    can slow a scan but never change its result.
+    """
     logs = _logs(spark, folder, *names)
-    set_bucket_width(logs)
+    if folder not in _WIDTHS:
+        _WIDTHS[folder] = set_bucket_width(_logs(spark, folder, *quality.LOG_NAMES))
+    spark.conf.set(WIDTH_CONF, repr(_WIDTHS[folder]))
     return logs
 
 
@@ -329,19 +340,19 @@ def change_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """SPACE commands judged by a stream against the status as of their order."""
-    set_bucket_width(_logs(spark, folder, "input_log", "status_log"))
+    _scanned(spark, folder, "input_log")
     return streams.status_transitions_stream(spark, folder)
 
 
 def validate_moves_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Movement presses labelled by a stream using state as of their order."""
-    set_bucket_width(_logs(spark, folder, "input_log", "status_log", "direction_log"))
+    _scanned(spark, folder, "input_log")
     return streams.validate_moves_stream(spark, folder)
 
 
 def evaluate_ticks_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks evaluated by a stream against direction, head, tail and occupancy."""
-    set_bucket_width(_logs(spark, folder, "tick_log", "direction_log", "entry_log"))
+    _scanned(spark, folder, "tick_log")
     return streams.evaluate_ticks_stream(spark, folder)
 
 
@@ -352,7 +363,7 @@ def active_games_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def heartbeats_stream(spark: SparkSession, folder: str) -> DataFrame:
     """500 ms heartbeats emitted by a stream, driven by event time."""
-    set_bucket_width(_logs(spark, folder, "status_log"))
+    _scanned(spark, folder, "status_log")
     return streams.heartbeats_stream(spark, folder)
 
 
@@ -373,10 +384,10 @@ def decode_entries_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def paths_from_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
     """Path rebuild driven by heartbeats generated from status intervals."""
-    statuses, directions, tick_log = _logs(spark, folder, "status_log", "direction_log", "tick_log")
+    statuses, directions, tick_log = _scanned(spark, folder, "status_log", "direction_log", "tick_log")
     timed = [df.select(F.unix_micros("ts").alias("_t")) for df in (statuses, directions, tick_log)]
-    set_bucket_width(timed, col="_t")
-    return rebuild.paths_from_heartbeats(statuses, directions)
+    width = bucket_width(timed[0].unionByName(timed[1]).unionByName(timed[2]), "_t")
+    return rebuild.paths_from_heartbeats(statuses, directions, time_width=width)
 
 
 def late_rows_stream(spark: SparkSession, folder: str) -> DataFrame:

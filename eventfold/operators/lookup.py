@@ -56,7 +56,7 @@ def lookup_asof(
     the rows for the scan.
     """
     order = order or ["seq", "sub"]
-    ev = events.withColumn(_SIDE, F.lit(0))
+    ev = events.select("*", F.lit(0).alias(_SIDE))
     parts = [ev]
     for s in states:
         s_keys = s.keys or keys
@@ -64,7 +64,7 @@ def lookup_asof(
         cols = [F.col(sk).alias(k) for sk, k in zip(s_keys, keys)]
         cols += [F.col(so).alias(o) for so, o in zip(s_order, order)]
         value = F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(n) for n, v in s.fields.items()])
-        parts.append(s.rows.select(*cols, value.alias(s.name)).withColumn(_SIDE, F.lit(1)))
+        parts.append(s.rows.select(*cols, value.alias(s.name), F.lit(1).alias(_SIDE)))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p, allowMissingColumns=True)

@@ -241,40 +241,38 @@ def ordered_scan(
 
 def _single_level(df: DataFrame, keys: list[str], order_cols: list[Column], aggs: list[Running], totals: list[Running]) -> DataFrame:
     """The same aggregates as one window per key, for inputs small enough that one
-    key's rows fit a task."""
+    key's rows fit a task.  Built as one projection (two when a running maximum of a
+    running sum is asked for), so the plan stays small."""
     w_inc = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     w_exc = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*keys)
-    cols = {}
+    cols, sums = [], []
     for a in aggs:
         w = w_inc if a.inclusive else w_exc
         if a.kind == "sum":
-            cols[a.name] = F.coalesce(F.sum(a.expr).over(w), F.lit(0))
+            cols.append(F.coalesce(F.sum(a.expr).over(w), F.lit(0)).alias(a.name))
         elif a.kind == "max":
-            cols[a.name] = F.max(a.expr).over(w)
+            cols.append(F.max(a.expr).over(w).alias(a.name))
         elif a.kind == "last":
-            cols[a.name] = F.last(a.expr, ignorenulls=True).over(w)
+            cols.append(F.last(a.expr, ignorenulls=True).over(w).alias(a.name))
         elif a.kind == "maxsum":
-            cols["_s_" + a.name] = F.sum(a.expr).over(w_inc)
+            sums.append(("_s_" + a.name, a.name, w_inc if a.inclusive else w_exc))
+            cols.append(F.sum(a.expr).over(w_inc).alias("_s_" + a.name))
         else:
             raise ValueError(f"unknown running aggregate {a.kind!r}")
     for t in totals:
         if t.kind == "sum":
-            cols[t.name] = F.sum(t.expr).over(w_all)
+            cols.append(F.sum(t.expr).over(w_all).alias(t.name))
         elif t.kind == "max":
-            cols[t.name] = F.max(t.expr).over(w_all)
+            cols.append(F.max(t.expr).over(w_all).alias(t.name))
         elif t.kind == "last":
-            cols[t.name] = F.max_by(t.expr, F.when(t.expr.isNotNull(), F.struct(*order_cols))).over(w_all)
+            cols.append(F.max_by(t.expr, F.when(t.expr.isNotNull(), F.struct(*order_cols))).over(w_all).alias(t.name))
         else:
-            cols["_s_" + t.name] = F.sum(t.expr).over(w_inc)
-    out = df.withColumns(cols)
-    more = {}
-    for a in aggs:
-        if a.kind == "maxsum":
-            more[a.name] = F.max(F.col("_s_" + a.name)).over(w_inc if a.inclusive else w_exc)
-    for t in totals:
-        if t.kind == "maxsum":
-            more[t.name] = F.max(F.col("_s_" + t.name)).over(w_all)
-    if more:
-        out = out.withColumns(more)
-    return out.drop(*[c for c in out.columns if c.startswith("_s_")])
+            sums.append(("_s_" + t.name, t.name, w_all))
+            cols.append(F.sum(t.expr).over(w_inc).alias("_s_" + t.name))
+    replaced = {a.name for a in aggs} | {t.name for t in totals}
+    out = df.select(*[F.col(c) for c in df.columns if c not in replaced], *cols)
+    if sums:
+        keep = [c for c in out.columns if not c.startswith("_s_")]
+        out = out.select(*keep, *[F.max(F.col(src)).over(w).alias(name) for src, name, w in sums])
+    return out

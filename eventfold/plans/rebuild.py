@@ -232,6 +232,7 @@ def rebuild_paths(
     body=SEED_BODY,
     width: int = BOARD_WIDTH,
     height: int = BOARD_HEIGHT,
+    bucket_width: float | None = None,
 ) -> DataFrame:
     """Each session's snake positions and first conflict, from ticks and directions.
 
@@ -244,7 +245,8 @@ def rebuild_paths(
 
     Conflicts with earlier steps are found by an equi-join: each step blocks its cell
     for the next ``len(body)`` steps, so no per-session sequential state is needed.
-    ``order`` names the order columns shared by all three inputs (default seq, sub).
+    ``order`` names the order columns shared by all three inputs (default seq, sub);
+    ``bucket_width`` sizes scan buckets on the first of them (measured when omitted).
     """
     order = order or ["seq", "sub"]
     n = len(body)
@@ -264,6 +266,7 @@ def rebuild_paths(
             Running("_session", "sum", F.when(is_init, 1).otherwise(0)),
             Running("_d", "last", F.col("_dir")),
         ],
+        width=bucket_width,
     )
     kept = scanned.filter(
         (F.col("_side") == 0) & (F.col("_session") > 0) & F.col("_d.direction").isin(*DIRECTIONS)
@@ -275,6 +278,7 @@ def rebuild_paths(
             Running("_sx", "sum", step_dx("_direction")),
             Running("_sy", "sum", step_dy("_direction")),
         ],
+        width=bucket_width,
     ).select("key", *order, "ts", "_session", "_step", (F.col("_sx") + hx).alias("x"), (F.col("_sy") + hy).alias("y"))
     ahead = F.array(*[F.lit(k) for k in range(1, n + 1)])
     blockers = stepped.select(
@@ -396,12 +400,15 @@ HEARTBEAT_ORDER = ["_t", "_seq", "_sub"]
 _AFTER_STATE = 9223372036854775807
 
 
-def paths_from_heartbeats(statuses: DataFrame, directions: DataFrame, period_ms: int = 500) -> DataFrame:
+def paths_from_heartbeats(
+    statuses: DataFrame, directions: DataFrame, period_ms: int = 500, time_width: float | None = None
+) -> DataFrame:
     """The path rebuild driven by heartbeats generated from status intervals.
 
     Generated heartbeats have no arrival order, so every row is ordered by event time
     (microseconds), then by ``(seq, sub)``; a heartbeat sorts after status and
     direction rows of the same instant, so it sees a direction set at that instant.
+    ``time_width`` sizes scan buckets in microseconds (measured when omitted).
     """
     from eventfold.plans.heartbeats import heartbeats
 
@@ -412,5 +419,7 @@ def paths_from_heartbeats(statuses: DataFrame, directions: DataFrame, period_ms:
         "key", F.col("tick_ts").alias("ts"), F.unix_micros("tick_ts").alias("_t"),
         F.lit(_AFTER_STATE).alias("_seq"), F.lit(0).cast("bigint").alias("_sub"),
     )
-    paths = rebuild_paths(beats, timed(directions), timed(statuses.distinct()), order=HEARTBEAT_ORDER)
+    paths = rebuild_paths(
+        beats, timed(directions), timed(statuses.distinct()), order=HEARTBEAT_ORDER, bucket_width=time_width
+    )
     return paths.select("key", F.col("ts").alias("tick_ts"), "session", "step", "x", "y", "conflict")
