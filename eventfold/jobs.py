@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.operators.scan import WIDTH_CONF, bucket_width, set_bucket_width
-from eventfold.plans import admin, feed, heartbeats as beats, moves, quality, rebuild, routing, snapshots, tables, ticks
+from eventfold.plans import admin, feed, heartbeats as beats, moves, quality, rebuild, replay, routing, snapshots, tables, ticks
 from eventfold.sources import raw
 from eventfold.streaming import jobs as streams
 from eventfold.sources.logs import read_table
@@ -393,3 +393,10 @@ def paths_from_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
 def late_rows_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a watermarked stream over the five logs would drop as late."""
     return streams.late_rows_stream(spark, folder)
+
+
+def replay_from_input(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole games replayed from key presses alone: statuses, directions, heartbeats,
+    positions, ends and the change feed."""
+    (inputs,) = _logs(spark, folder, "input_log")
+    return replay.replay_from_input(inputs)

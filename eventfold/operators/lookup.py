@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from eventfold.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, ordered_scan
 
 _SIDE = "_side"
+_TIE = "_tie"
 
 
 @dataclass
@@ -56,7 +57,7 @@ def lookup_asof(
     the rows for the scan.
     """
     order = order or ["seq", "sub"]
-    ev = events.select("*", F.lit(0).alias(_SIDE))
+    ev = events.select("*", F.lit(0).alias(_SIDE), F.lit(0).cast("long").alias(_TIE))
     parts = [ev]
     for s in states:
         s_keys = s.keys or keys
@@ -64,16 +65,19 @@ def lookup_asof(
         cols = [F.col(sk).alias(k) for sk, k in zip(s_keys, keys)]
         cols += [F.col(so).alias(o) for so, o in zip(s_order, order)]
         value = F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(n) for n, v in s.fields.items()])
-        parts.append(s.rows.select(*cols, value.alias(s.name), F.lit(1).alias(_SIDE)))
+        parts.append(
+            s.rows.select(*cols, value.alias(s.name), F.lit(1).alias(_SIDE), F.xxhash64(value).alias(_TIE))
+        )
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p, allowMissingColumns=True)
-    # Ties on order: events first (side 0), so equal-order state rows stay unseen; the
-    # state values themselves break any remaining tie deterministically.
-    scan_order = list(order) + [_SIDE] + [s.name for s in states]
+    # Ties on order: events first (side 0), so equal-order state rows stay unseen; a
+    # hash of the state value breaks any remaining tie deterministically (a long
+    # compares far faster in the sort than the struct itself).
+    scan_order = list(order) + [_SIDE, _TIE]
     aggs = [Running(s.name, "last", F.col(s.name)) for s in states]
     out = ordered_scan(union, keys, scan_order, aggs, rows_per_bucket=rows_per_bucket, dedupe=True)
-    return out.filter(F.col(_SIDE) == 0).drop(_SIDE)
+    return out.filter(F.col(_SIDE) == 0).drop(_SIDE, _TIE)
 
 
 def lookup_inner(events: DataFrame, keys: list[str], states: list[State], order: list[str] | None = None) -> DataFrame:

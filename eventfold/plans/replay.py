@@ -1,0 +1,178 @@
+"""Replaying whole games from raw key presses alone.
+
+The live system turns presses into statuses, directions, heartbeats, moves, ends and
+display messages through topics that feed back into each other: an end decides whether
+the next SPACE starts a new game.  That loop is sequential within a game, so the replay
+runs as a ``stateful_transform``: each game's distinct presses, in (seq, sub) order,
+drive a small state (status, direction, the three body cells, a heartbeat clock).
+Games are spread over tasks by key; memory per task stays bounded.
+
+Rules, per game:
+
+* SPACE with no game or an ended one starts a session: INITIALIZING (sub 2s) and
+  RUNNING (sub 2s + 1), direction NORTH, the seed entries; a later SPACE pauses a
+  running game or resumes a paused one.  Other presses are ignored here (they are
+  dead letters).
+* An arrow press while RUNNING sets the direction unless it reverses it.
+* While RUNNING, a heartbeat fires at every 500 ms grid instant (epoch anchored) before
+  the next press; each moves the head one cell.  Landing on the border or on any body
+  cell (the tail included, since it is freed only after the test) ends the session
+  with ENDED at that instant; otherwise the new head is occupied and the tail freed.
+* After a game's last press, heartbeats run up to ``until`` (the greatest ts of the
+  log).  Time never runs backwards: a late press acts at the latest time seen.
+* Each session starts clean: its body is the seed body, whatever the previous session
+  left on the board.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventfold.operators.stateful import stateful_transform
+from eventfold.plans.admin import seed_entries
+from eventfold.schemas import (
+    BOARD_HEIGHT,
+    BOARD_WIDTH,
+    KEY_TO_DIRECTION,
+    MOVE_KEYS,
+    OPPOSITE,
+    SEED_BODY,
+    STEP,
+    TICK_PERIOD_MS,
+)
+
+REPLAY_SCHEMA = (
+    "output string, key string, seq bigint, sub bigint, ts timestamp, session int, step int, "
+    "status string, direction string, x int, y int, busy boolean, kind string, conflict boolean, message string"
+)
+
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+_COLOURS = {(True, "SNAKE"): "GREEN", (True, "WALL"): "WHITE"}
+
+
+def _us(ts) -> int:
+    """Epoch microseconds of a datetime (naive values are UTC)."""
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    delta = ts - _EPOCH
+    return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def _ts(us: int) -> int:
+    """Timestamps are emitted as epoch microseconds."""
+    return us
+
+
+def _row(output, key, seq=None, sub=None, ts=None, **values) -> dict:
+    row = {"output": output, "key": key, "seq": seq, "sub": sub, "ts": ts}
+    row.update(values)
+    return row
+
+
+def _entry(key, seq, sub, ts, x, y, busy, kind, session, step) -> list[dict]:
+    colour = _COLOURS.get((busy, kind), "BLACK")
+    return [
+        _row("entry", key, seq, sub, ts, session=session, step=step, x=x, y=y, busy=busy, kind=kind),
+        _row("feed", key, seq, sub, ts, session=session, step=step, message=f"{x}-{y}-{colour}"),
+    ]
+
+
+class GameReplay:
+    """Step, init and finish functions of the replay (see the module notes)."""
+
+    def __init__(self, until_us: int, period_ms: int = TICK_PERIOD_MS, width: int = BOARD_WIDTH,
+                 height: int = BOARD_HEIGHT, body=SEED_BODY):
+        self.until = until_us
+        self.period = period_ms * 1000
+        self.width = width
+        self.height = height
+        self.body = list(body)
+        self.seeds = seed_entries(width, height, body)
+
+    def init(self, key: tuple) -> dict:
+        return {"key": key[0], "status": None, "direction": None, "body": [], "session": 0, "step": 0,
+                "clock": 0, "now": None}
+
+    def _advance(self, st: dict, upto: int) -> list[dict]:
+        """Heartbeats at grid instants before ``upto`` while the game runs."""
+        out: list[dict] = []
+        p = self.period
+        while st["status"] == "RUNNING":
+            g = -(-st["clock"] // p) * p
+            if g >= upto:
+                break
+            st["clock"] = g + 1
+            st["step"] += 1
+            ts = _ts(g)
+            key, session, step = st["key"], st["session"], st["step"]
+            dx, dy = STEP[st["direction"]]
+            hx, hy = st["body"][-1]
+            x, y = hx + dx, hy + dy
+            hit = x in (0, self.width - 1) or y in (0, self.height - 1) or (x, y) in st["body"]
+            out.append(_row("heartbeat", key, ts=ts, session=session, step=step))
+            out.append(_row("position", key, ts=ts, session=session, step=step, x=x, y=y, conflict=hit))
+            if hit:
+                st["status"] = "ENDED"
+                out.append(_row("status", key, ts=ts, session=session, step=step, status="ENDED"))
+                out.append(_row("feed", key, ts=ts, session=session, step=step, message="0-0-RED"))
+                break
+            st["body"].append((x, y))
+            tx, ty = st["body"].pop(0)
+            out += _entry(key, None, 0, ts, x, y, True, "SNAKE", session, step)
+            out += _entry(key, None, 1, ts, tx, ty, False, "SNAKE", session, step)
+        return out
+
+    def step(self, st: dict, row: dict) -> tuple[dict, list[dict]]:
+        t = _us(row["ts"])
+        st["now"] = t if st["now"] is None else max(st["now"], t)
+        out = self._advance(st, st["now"])
+        key, seq, sub, ts, value = st["key"], row["seq"], row["sub"], _ts(st["now"]), row["value"]
+        if value == "SPACE":
+            if st["status"] in (None, "ENDED"):
+                st.update(status="RUNNING", direction="NORTH", body=list(self.body), step=0, clock=st["now"])
+                st["session"] += 1
+                s = st["session"]
+                out.append(_row("status", key, seq, 2 * sub, ts, session=s, step=0, status="INITIALIZING"))
+                out.append(_row("status", key, seq, 2 * sub + 1, ts, session=s, step=0, status="RUNNING"))
+                out.append(_row("direction", key, seq, sub, ts, session=s, step=0, direction="NORTH"))
+                n = len(self.seeds)
+                for i, (x, y, kind) in enumerate(self.seeds):
+                    out += _entry(key, seq, sub * n + i, ts, x, y, True, kind, s, 0)
+            elif st["status"] == "RUNNING":
+                st["status"] = "PAUSED"
+                out.append(_row("status", key, seq, sub, ts, session=st["session"], step=st["step"], status="PAUSED"))
+            elif st["status"] == "PAUSED":
+                st["status"] = "RUNNING"
+                st["clock"] = st["now"]
+                out.append(_row("status", key, seq, sub, ts, session=st["session"], step=st["step"], status="RUNNING"))
+        elif value in MOVE_KEYS and st["status"] == "RUNNING":
+            intended = KEY_TO_DIRECTION[value]
+            if intended != OPPOSITE[st["direction"]]:
+                st["direction"] = intended
+                out.append(_row("direction", key, seq, sub, ts, session=st["session"], step=st["step"], direction=intended))
+        return st, out
+
+    def finish(self, key: tuple, st: dict) -> list[dict]:
+        return self._advance(st, self.until)
+
+
+def replay_from_input(inputs: DataFrame, period_ms: int = TICK_PERIOD_MS, until_us: int | None = None) -> DataFrame:
+    """Statuses, directions, heartbeats, positions, entries and feed messages of every
+    game, replayed from its distinct key presses alone.
+
+    ``output`` names the kind of row; ``session`` and ``step`` place it in the game.
+    ``until_us`` (epoch microseconds) ends the last heartbeats; by default it is the
+    greatest ts of the presses (one small aggregate).
+    """
+    presses = inputs.select("key", "seq", "sub", "ts", "value").distinct()
+    if until_us is None:
+        until_us = inputs.agg(F.max(F.unix_micros("ts"))).first()[0]
+    if until_us is None:
+        return inputs.sparkSession.createDataFrame([], REPLAY_SCHEMA)
+    game = GameReplay(until_us, period_ms)
+    return stateful_transform(
+        presses, ["key"], ["seq", "sub", "ts", "value"], game.init, game.step, REPLAY_SCHEMA, finish=game.finish
+    )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,33 @@ def scratch_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Code that runs in workers (``mapInPandas``, stateful streaming processors) pickles
+    functions by reference to their modules, so executors must be able to import the
+    package; the package is zipped and added with ``addPyFile``.  The zip is written
+    under the scratch root when that is a local folder, else in the driver's
+    temporary folder, from which Spark serves it to the executors.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    local = root if root and "://" not in root and os.path.isdir(root) else tempfile.mkdtemp(prefix="eventfold-py-")
+    target = os.path.join(local, f"eventfold-{app}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -1,0 +1,86 @@
+"""Whole-game replay from key presses, on small made-up games with known outcomes.
+
+All presses here are made up for the tests.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from eventfold.operators.stateful import stateful_transform
+from eventfold.plans.replay import replay_from_input
+from eventfold.schemas import LOG_SCHEMAS
+
+T0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+US0 = int(T0.timestamp()) * 1_000_000
+
+
+def _presses(spark, rows):
+    """rows: (key, seq, milliseconds after T0, value)."""
+    full = [(k, s, 0, T0 + dt.timedelta(milliseconds=ms), v) for k, s, ms, v in rows]
+    return spark.createDataFrame(full, LOG_SCHEMAS["input_log"])
+
+
+def _ms(ts: dt.datetime) -> int:
+    return round((ts.replace(tzinfo=dt.timezone.utc) - T0).total_seconds() * 1000)
+
+
+def _replay(spark, rows, until_ms):
+    out = replay_from_input(_presses(spark, rows), until_us=US0 + until_ms * 1000)
+    return out.orderBy(F.col("ts"), "output", "step").collect()
+
+
+def test_straight_north_hits_the_top_wall(spark):
+    rows = _replay(spark, [("g", 1, 100, "SPACE")], 10_000)
+    beats = [r for r in rows if r.output == "heartbeat"]
+    assert [_ms(r.ts) for r in beats] == [500 * i for i in range(1, 13)]
+    last = [r for r in rows if r.output == "position"][-1]
+    assert (last.step, last.x, last.y, last.conflict) == (12, 10, 16, True)
+    ended = [r for r in rows if r.output == "status" and r.status == "ENDED"]
+    assert [_ms(r.ts) for r in ended] == [6000]
+
+
+def test_pause_stops_heartbeats_and_resume_restarts_them(spark):
+    rows = _replay(spark, [("g", 1, 100, "SPACE"), ("g", 2, 1200, "SPACE"), ("g", 3, 2000, "SPACE")], 3000)
+    beats = [_ms(r.ts) for r in rows if r.output == "heartbeat"]
+    assert beats == [500, 1000, 2000, 2500]
+    statuses = [r.status for r in rows if r.output == "status"]
+    assert statuses == ["INITIALIZING", "RUNNING", "PAUSED", "RUNNING"]
+
+
+def test_turn_and_reversal(spark):
+    presses = [("g", 1, 100, "SPACE"), ("g", 2, 700, "LEFT"), ("g", 3, 800, "RIGHT")]
+    rows = _replay(spark, presses, 10_000)
+    directions = [r.direction for r in rows if r.output == "direction"]
+    assert directions == ["NORTH", "WEST"]
+    last = [r for r in rows if r.output == "position"][-1]
+    assert (last.step, last.x, last.y, last.conflict) == (11, 0, 5, True)
+
+
+def test_space_after_an_end_starts_a_new_session(spark):
+    rows = _replay(spark, [("g", 1, 100, "SPACE"), ("g", 2, 7000, "SPACE"), ("h", 1, 100, "up")], 7600)
+    starts = [(r.session, r.status) for r in rows if r.output == "status" and r.status == "INITIALIZING"]
+    assert starts == [(1, "INITIALIZING"), (2, "INITIALIZING")]
+    assert not any(r.key == "h" for r in rows)
+    seeds = [r for r in rows if r.output == "entry" and r.session == 2 and r.step == 0]
+    assert len(seeds) == 83
+
+
+def test_stateful_transform_matches_a_fold(spark):
+    rows = [(k, s, v) for k in ("a", "b") for s, v in enumerate([3, -1, 4, -1, 5, -9, 2, 6], start=1)]
+    df = spark.createDataFrame(rows, "key string, seq long, v int")
+
+    def step(total, row):
+        total += row["v"]
+        return total, [{"key": row["key"], "seq": row["seq"], "running": total}]
+
+    out = stateful_transform(df, ["key"], ["seq"], lambda k: 0, step, "key string, seq long, running long").collect()
+    want = {}
+    for k in ("a", "b"):
+        total = 0
+        for s, v in enumerate([3, -1, 4, -1, 5, -9, 2, 6], start=1):
+            total += v
+            want[(k, s)] = total
+    assert {(r.key, r.seq): r.running for r in out} == want
