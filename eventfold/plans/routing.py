@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.functions.game import is_admin_key, next_status, route_of
+from eventfold.functions.game import is_admin_key, is_move_key, next_status
 from eventfold.operators.lookup import State, lookup_asof
+from eventfold.operators.transforms import branch, merge_logs
 from eventfold.sources.logs import write_log
 
 ROUTE_INPUT_SQL = """
@@ -27,7 +28,8 @@ def route_input(inputs: DataFrame) -> DataFrame:
     ``admin`` and everything else -- other case, padding, null, empty, other text --
     to ``dead_letter``.  Exact repeats of a row count once.
     """
-    return inputs.distinct().withColumn("route", route_of("value"))
+    rules = [("movement", is_move_key("value")), ("admin", is_admin_key("value"))]
+    return branch(inputs.distinct(), rules, "dead_letter")
 
 
 def write_routes(routed: DataFrame, target: str) -> None:
@@ -89,7 +91,7 @@ def dead_letters(inputs: DataFrame, statuses: DataFrame) -> DataFrame:
             F.col("value").alias("payload"), F.col("prior_status").alias("detail"),
         )
     )
-    return unroutable.unionByName(illegal)
+    return merge_logs(unroutable, illegal)
 
 
 def write_dead_letters(letters: DataFrame, target: str, mode: str = "append") -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.game import step_dx, step_dy
 from eventfold.operators.lookup import State, lookup_asof
+from eventfold.operators.transforms import flat_map_values, rekey
 from eventfold.plans.tables import _QUEUE_FOLD, tail_history
 from eventfold.sources.logs import write_log
 
@@ -94,7 +95,7 @@ def _with_target_cell(enriched: DataFrame, entries: DataFrame) -> DataFrame:
             "target_y": F.col("head_y") + step_dy("direction"),
         }
     )
-    probe = targeted.withColumns({"x": F.col("target_x"), "y": F.col("target_y")})
+    probe = rekey(targeted, x=F.col("target_x"), y=F.col("target_y"))
     cells = State(
         "_cell",
         entries,
@@ -142,11 +143,12 @@ def tick_outputs(evaluated: DataFrame) -> tuple[DataFrame, DataFrame]:
     ended = evaluated.filter(F.col("outcome") == "ENDED").select(*env, F.lit("ENDED").alias("status"))
     moved = evaluated.filter(F.col("outcome") == "moved")
     pair = F.array(
-        F.struct(F.lit(0).cast("bigint").alias("sub"), F.col("target_x").alias("x"), F.col("target_y").alias("y"), F.lit(True).alias("busy")),
-        F.struct(F.lit(1).cast("bigint").alias("sub"), F.col("tail_x").alias("x"), F.col("tail_y").alias("y"), F.lit(False).alias("busy")),
+        F.struct(F.col("target_x").alias("x"), F.col("target_y").alias("y"), F.lit(True).alias("busy")),
+        F.struct(F.col("tail_x").alias("x"), F.col("tail_y").alias("y"), F.lit(False).alias("busy")),
     )
-    entries = moved.select("key", "seq", "ts", F.explode(pair).alias("e")).select(
-        "key", "seq", F.col("e.sub").alias("sub"), "ts", F.col("e.x").alias("x"), F.col("e.y").alias("y"),
+    expanded = flat_map_values(moved.select("key", "seq", "sub", "ts"), pair, 2, value="e")
+    entries = expanded.select(
+        "key", "seq", "sub", "ts", F.col("e.x").alias("x"), F.col("e.y").alias("y"),
         F.col("e.busy").alias("busy"), F.lit("SNAKE").alias("kind"),
     )
     return ended, entries

@@ -84,3 +84,35 @@ def test_stateful_transform_matches_a_fold(spark):
             total += v
             want[(k, s)] = total
     assert {(r.key, r.seq): r.running for r in out} == want
+
+
+def test_stateful_stream_carries_state_across_batches(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from eventfold.streaming.runner import run_to_end
+    from eventfold.streaming.stateful import stateful_transform_stream
+
+    values = [3, -1, 4, -1, 5, -9, 2, 6]
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for part in range(2):
+        rows = [(k, s, v) for k in ("a", "b") for s, v in enumerate(values, start=1) if (s - 1) // 4 == part]
+        pq.write_table(pa.table({"key": [r[0] for r in rows], "seq": [r[1] for r in rows], "v": [r[2] for r in rows]}),
+                       str(folder / f"part{part}.parquet"))
+    stream = spark.readStream.schema("key string, seq long, v long").option("maxFilesPerTrigger", "1").parquet(str(folder))
+
+    def step(total, row):
+        total += row["v"]
+        return total, [{"key": row["key"], "seq": row["seq"], "running": total}]
+
+    out = stateful_transform_stream(stream, ["key"], ["seq"], lambda k: 0, step, "key string, seq long, running long")
+    sink = str(tmp_path / "out")
+    run_to_end(out.writeStream.format("parquet").option("path", sink), str(tmp_path / "ck"))
+    got = {(r.key, r.seq): r.running for r in spark.read.parquet(sink).collect()}
+    want, total = {}, {"a": 0, "b": 0}
+    for s, v in enumerate(values, start=1):
+        for k in ("a", "b"):
+            total[k] += v
+            want[(k, s)] = total[k]
+    assert got == want
