@@ -18,13 +18,16 @@ def in_vocabulary(c: str | Column, words: list[str]) -> Column:
 
 
 def is_move_key(c: str | Column) -> Column:
-    """True for exactly UP, DOWN, LEFT or RIGHT."""
-    return in_vocabulary(c, MOVE_KEYS)
+    """True for exactly UP, DOWN, LEFT or RIGHT (null for null, which a filter drops).
+
+    A plain ``IN`` so that filters on it reach the Parquet scan.
+    """
+    return _c(c).isin(*MOVE_KEYS)
 
 
 def is_admin_key(c: str | Column) -> Column:
-    """True for exactly SPACE."""
-    return in_vocabulary(c, ADMIN_KEYS)
+    """True for exactly SPACE (null for null, which a filter drops)."""
+    return _c(c).isin(*ADMIN_KEYS)
 
 
 def route_of(value: str | Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,10 +95,3 @@ def dead_letters(inputs: DataFrame, statuses: DataFrame) -> DataFrame:
 def write_dead_letters(letters: DataFrame, target: str, mode: str = "append") -> None:
     """Append dead letters (both stages, one schema) to the dead-letter log."""
     write_log(letters, target, mode=mode)
-
-
-def write_to(df: DataFrame, target: str, name: str, mode: str = "append") -> str:
-    """Write ``df`` as log ``name`` under ``target`` and return its path."""
-    path = os.path.join(target, name)
-    write_log(df, path, mode=mode)
-    return path

@@ -11,8 +11,6 @@ from eventfold.functions.game import colour_of
 from eventfold.operators.changelog import fold_changelog, latest_per_key, with_next_order
 from eventfold.operators.queue import live_items, oldest_after_each
 
-_ORD = "CAST(seq AS HUGEINT) * 4294967296 + sub"
-
 STATUS_TABLE_SQL = """
 SELECT key, status, seq, sub, ts FROM (
   SELECT DISTINCT * FROM status_log
