@@ -21,20 +21,20 @@ def _logs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
 
-_WIDTHS: dict[str, float] = {}
+_WIDTHS: dict[tuple[str, tuple[str, ...]], float] = {}
 
 
 def _scanned(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Read logs for a job that scans them, sizing scan buckets once per folder.
+    """Read logs for a job that scans them, sizing scan buckets from those logs.
 
-    The width is measured over all five logs of the folder (an upper bound on any
-    job's rows), once per folder and session; it only sizes buckets, so a stale value
-    can slow a scan but never change its result.
+    The width is measured once per folder and set of logs; it only sizes buckets, so
+    a stale value can slow a scan but never change its result.
     """
     logs = _logs(spark, folder, *names)
-    if folder not in _WIDTHS:
-        _WIDTHS[folder] = set_bucket_width(_logs(spark, folder, *quality.LOG_NAMES))
-    spark.conf.set(WIDTH_CONF, repr(_WIDTHS[folder]))
+    key = (folder, tuple(sorted(names)))
+    if key not in _WIDTHS:
+        _WIDTHS[key] = set_bucket_width(logs)
+    spark.conf.set(WIDTH_CONF, repr(_WIDTHS[key]))
     return logs
 
 
@@ -340,19 +340,19 @@ def change_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """SPACE commands judged by a stream against the status as of their order."""
-    _scanned(spark, folder, "input_log")
+    _scanned(spark, folder, "input_log", "status_log")
     return streams.status_transitions_stream(spark, folder)
 
 
 def validate_moves_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Movement presses labelled by a stream using state as of their order."""
-    _scanned(spark, folder, "input_log")
+    _scanned(spark, folder, "input_log", "status_log", "direction_log")
     return streams.validate_moves_stream(spark, folder)
 
 
 def evaluate_ticks_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks evaluated by a stream against direction, head, tail and occupancy."""
-    _scanned(spark, folder, "tick_log")
+    _scanned(spark, folder, "tick_log", "direction_log", "entry_log")
     return streams.evaluate_ticks_stream(spark, folder)
 
 

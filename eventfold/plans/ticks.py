@@ -146,7 +146,8 @@ def tick_outputs(evaluated: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.struct(F.col("target_x").alias("x"), F.col("target_y").alias("y"), F.lit(True).alias("busy")),
         F.struct(F.col("tail_x").alias("x"), F.col("tail_y").alias("y"), F.lit(False).alias("busy")),
     )
-    expanded = flat_map_values(moved.select("key", "seq", "sub", "ts"), pair, 2, value="e")
+    staged = moved.select("key", "seq", "sub", "ts", pair.alias("_pair"))
+    expanded = flat_map_values(staged, F.col("_pair"), 2, value="e").drop("_pair")
     entries = expanded.select(
         "key", "seq", "sub", "ts", F.col("e.x").alias("x"), F.col("e.y").alias("y"),
         F.col("e.busy").alias("busy"), F.lit("SNAKE").alias("kind"),
