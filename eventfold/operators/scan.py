@@ -104,7 +104,9 @@ def ordered_scan(
     """Add running aggregates over each key's rows in ``order``.
 
     ``order`` must be a total order for the results to be deterministic; its first
-    element must be a numeric column name (it defines the buckets).  ``totals`` adds
+    element must be a numeric column name (it defines the buckets).  Order elements
+    are ascending values (names or expressions, not sort orders): negate a value to
+    scan backwards.  ``totals`` adds
     per-key aggregates over all rows (their ``inclusive`` flag is ignored).
     ``dedupe`` first drops exact repeats of rows; it is done after the rows are
     partitioned for the window, so the same shuffle serves both.

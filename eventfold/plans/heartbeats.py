@@ -37,11 +37,13 @@ def running_intervals(statuses: DataFrame, until: dt.datetime | int) -> DataFram
     last.
     """
     rows = statuses.filter(F.col("status").isNull() | (F.col("status") != "INITIALIZING")).distinct()
-    neg = rows.withColumns({"_nseq": -F.col("seq"), "_nsub": -F.col("sub")})
+    neg = rows.withColumns(
+        {"_nseq": -F.col("seq"), "_nsub": -F.col("sub"), "_nts": -F.unix_micros("ts"), "_nst": F.xxhash64("status")}
+    )
     nxt = ordered_scan(
         neg,
         ["key"],
-        ["_nseq", "_nsub", F.col("ts").desc(), F.col("status").desc()],
+        ["_nseq", "_nsub", "_nts", "_nst"],
         [Running("_next_ts", "last", F.col("ts"), inclusive=False)],
     )
     until_col = until if not isinstance(until, (dt.datetime, str)) else F.lit(until).cast("timestamp")

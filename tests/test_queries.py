@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql
-from eventfold.operators.scan import set_bucket_width
+from pyspark.sql import functions as F
+
+from eventfold.operators.scan import WIDTH_CONF, set_bucket_width
 from eventfold.plans import admin, feed, heartbeats, moves, quality, rebuild, routing, snapshots, tables, ticks
 from eventfold.sources import raw
 from eventfold.sources.logs import read_table
@@ -92,3 +94,17 @@ def test_snapshot_merge_equals_single_fold(spark, odd, tmp_path):
     entries = read_table(spark, odd, "entry_log")
     cells = snapshots.occupancy_snapshot_merge(spark, entries, str(tmp_path / "o"))
     assert_matches_sql(cells, odd, snapshots.OCCUPANCY_SNAPSHOT_MERGE_SQL)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_with_many_buckets(spark, odd, name):
+    """The bucketed two-level scans (the path large inputs take) give the same answers
+    on real data with a hot key, here with about 40 buckets over the order range."""
+    logs = {n: read_table(spark, odd, n) for n in NAMES}
+    stats = logs["entry_log"].agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    spark.conf.set(WIDTH_CONF, repr(float(stats["hi"] - stats["lo"]) / 40.0))
+    try:
+        build, sql = CASES[name]
+        assert_matches_sql(build(logs), odd, sql)
+    finally:
+        spark.conf.unset(WIDTH_CONF)
