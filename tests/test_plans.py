@@ -62,3 +62,13 @@ def test_filters_and_columns_reach_the_scan(spark, logs):
     assert "ReadSchema: struct<key:string,seq:bigint,sub:bigint,direction:string>" in moves_plan
     at = _plan(tables.board_at_time(logs["entry_log"]))
     assert "LessThanOrEqual(ts," in at
+
+
+def test_lookup_of_several_tables_is_one_shuffle(spark, logs):
+    spark.conf.set("eventfold.scan.bucketWidth", "inf")
+    try:
+        plan = _plan(moves.validate_moves(logs["input_log"], logs["status_log"], logs["direction_log"]))
+    finally:
+        spark.conf.unset("eventfold.scan.bucketWidth")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Window [") == 1
