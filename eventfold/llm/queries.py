@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.llm import language, near_duplicates, token_counts
+from eventfold.llm import exact_duplicates, language, near_duplicates, quality, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,14 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose four-word shingles agree to 80 % or more."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=4)
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose texts are identical but for white space."""
+    return exact_duplicates.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the text of every document by the quality rules."""
+    found = quality.quality_verdicts(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by")
