@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.llm import exact_duplicates, language, near_duplicates, quality, token_counts
+from eventfold.llm import exact_duplicates, language, licenses, near_duplicates, packing, pieces, quality, sharding, token_counts, warc
+from eventfold.llm.staging import stage
+from eventfold.session import scratch_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +54,47 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the text of every document by the quality rules."""
     found = quality.quality_verdicts(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Assign every document to a shard of at most 64 MB of text."""
+    return sharding.assign_shards(_table(spark, folder, "documents"), limit=64 << 20).select("doc_id", "shard", "n_bytes")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into batches of 65,536 tokens."""
+    return pack_documents(_table(spark, folder, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Count the tokens of documents and pack them."""
+    return packing.pack(token_counts.token_counts(docs, vocabulary()), "n_tokens")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Find licence phrases and notices in every document."""
+    found = licenses.scan_licenses(_table(spark, folder, "documents"))
+    labels = F.array_sort(F.array_union("phrase_labels", F.transform("notices", lambda n: n["label"])))
+    closest = F.coalesce(F.array_max(F.transform("notices", lambda n: n["similarity"])), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"),
+        F.when(F.col("n_phrases") > 0, 1.0).otherwise(closest).alias("score"), "notices",
+    )
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into piece ids and check that decoding restores it."""
+    return pieces.encode_documents(_table(spark, folder, "documents"), vocabulary())
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back and list their records."""
+    pages = warc.as_revisits(_table(spark, folder, "pages").select("page_id", "url", "html"), "page_id", "html", least_bytes=1000)
+    name = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
+    rows = pages.select(name("page_id").alias("record_id"), F.col("url").alias("uri"), F.col("html").alias("payload"), name("refers_to").alias("refers_to"))
+    target = f"{scratch_root(spark)}/archives-{uuid.uuid4().hex}"
+    archives = stage(warc.write_archives(rows, target, date="2025-01-01T00:00:00Z"), "manifest")
+    found = warc.read_archives(spark, archives, with_payload=False)
+    number = lambda c: F.regexp_extract(c, "([0-9-]+)$", 1).cast("long")
+    return found.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
