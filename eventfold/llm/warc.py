@@ -197,4 +197,6 @@ def read_archives(spark: SparkSession, archives: DataFrame, range_bytes: int = R
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    return ranges.repartition("path", "start").mapInArrow(records, schema)
+    # a task for each range: adaptive execution would join ranges, whose rows are tiny
+    n = archives.agg(F.sum(F.ceil(F.col("n_bytes") / range_bytes))).first()[0] or 1
+    return ranges.repartition(int(n), "path", "start").mapInArrow(records, schema)
