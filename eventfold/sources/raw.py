@@ -142,14 +142,19 @@ def distinct_messages(raw: DataFrame) -> DataFrame:
     )
 
 
+MOST_MILLIS = (2**63 - 1) // 1000
+
+
 def _json(text: Column) -> Column:
-    """Parse JSON text into a variant; null when it is not one JSON value.
+    """Parse JSON text into a variant; null when it is not one JSON object.
 
-    The parser stops after the first value, so text must also end where an object
-    ends (no trailing junk).
+    The parser stops after the first value it finds, so the text is parsed as the first of
+    two array elements: text that ends early or goes on after its object breaks that.
     """
-    whole = F.rtrim(text).endswith("}") & F.ltrim(text).startswith("{")
-    return F.when(whole, F.try_parse_json(text))
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",1]")))
+    alone = F.try_variant_get(framed, "$[1]", "int").isNotNull() & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    value = F.try_variant_get(framed, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def _type(v: Column, path: str) -> Column:
@@ -172,6 +177,11 @@ def is_long(v: Column, path: str) -> Column:
     return F.coalesce(_type(v, path) == "BIGINT", F.lit(False))
 
 
+def is_time(v: Column, path: str) -> Column:
+    """Milliseconds after the epoch that a timestamp of microseconds can hold."""
+    return F.coalesce(F.abs(F.try_variant_get(v, path, "decimal(20, 0)")) <= MOST_MILLIS, F.lit(False))
+
+
 def is_bool(v: Column, path: str) -> Column:
     return F.coalesce(_type(v, path) == "BOOLEAN", F.lit(False))
 
@@ -242,7 +252,7 @@ def topic_rules(topic: str, v: Column, k: Column) -> list[tuple[str, Column]]:
     if topic in CHANGELOG_TOPICS:
         return parsed + [("type: not in vocabulary", is_word(v, "$.type", CHANGELOG_TOPICS[topic]))]
     if topic == TICK_TOPIC:
-        return parsed + [("occuredAt: not an integer", is_long(v, "$.occuredAt"))]
+        return parsed + [("occuredAt: not an integer", is_long(v, "$.occuredAt")), ("occuredAt: out of range", is_time(v, "$.occuredAt"))]
     if topic == QUEUE_TOPIC:
         elements = F.variant_get(v, "$.entries", "array<variant>")
         return parsed + [
@@ -256,6 +266,7 @@ def topic_rules(topic: str, v: Column, k: Column) -> list[tuple[str, Column]]:
                 ("gameId: not a string", is_string(v, "$.gameId")),
                 ("gameTick: not an object", is_object(v, "$.gameTick")),
                 ("gameTick.occuredAt: not an integer", is_long(v, "$.gameTick.occuredAt")),
+                ("gameTick.occuredAt: out of range", is_time(v, "$.gameTick.occuredAt")),
                 ("headDirection: not a direction", is_word(v, "$.headDirection", DIRECTIONS)),
             ]
             + entry_rules(v, "$.snakeHead")

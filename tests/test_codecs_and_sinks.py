@@ -117,3 +117,15 @@ def test_late_older_row_cannot_resurrect_a_deleted_game(spark, tmp_path):
     merged = merge_load(fold_load(first, ["key"], ["seq", "sub"]), second, ["key"], ["seq", "sub"])
     assert visible(merged, "status").count() == 0
     assert snapshots.split_loads(first.unionByName(second))[0].count() + snapshots.split_loads(first.unionByName(second))[1].count() == 2
+
+
+def test_decoding_takes_exactly_one_object_with_a_time_in_range(spark):
+    """Payloads made up for the test; each is decoded or quarantined, never both."""
+    good = ['{"occuredAt":5}', '{"occuredAt":5}\n', '\t{"occuredAt":5}', '{"occuredAt":9223372036854775}']
+    bad = ['{"occuredAt":5}}', '{"occuredAt":5} junk}', '{"occuredAt":5},{}', '{"occuredAt":5},"w":1', '{"occuredAt":5', "[]", "5", "",
+           '{"occuredAt":9223372036854775807}', '{"occuredAt":-9223372036854775808}', '{"occuredAt":9223372036854776}']
+    rows = [(k, "game_ticks", 0, k, "g", None, text) for k, text in enumerate(good + bad)]
+    records = spark.createDataFrame(rows, "rec_id long, topic string, kafka_partition int, kafka_offset long, msg_key string, ts timestamp, payload string")
+    decoded = {r.rec_id for r in raw.decode_ticks(records).selectExpr("rec_id", "unix_micros(occurred_at) as t").collect() if r.t is not None}
+    assert decoded == set(range(len(good)))
+    assert {r.rec_id for r in raw.quarantine_payloads(records).collect()} == set(range(len(good), len(rows)))
