@@ -2,9 +2,10 @@
 
 Three patterns, all restartable from their checkpoint:
 
-* **Stateless with de-duplication** (routing, change feed, decoding): the stream is
-  de-duplicated in Spark's state store within an event-time watermark and written to
-  a file sink, whose commit log makes output exactly-once across restarts.
+* **Appending without copies** (routing, change feed): each micro-batch writes the rows
+  that no earlier one has written, under its batch id, so a replayed batch overwrites
+  its own output.  Copies share their ``seq``, and output lies in ranges of ``seq``, so
+  a batch is compared only with the ranges it touches, however late a row arrives.
 * **Keyed upserts** (current-state tables): each micro-batch's rows are folded to one
   row per key and written as that batch's delta, under a folder named by batch id, so
   a replayed batch overwrites its own delta.  The table is the newest row per key over
@@ -72,6 +73,35 @@ def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return df.drop("batch") if "batch" in df.columns else df
 
 
+# Appending without copies ----------------------------------------------------
+
+#: Arrival numbers that share a folder of output.
+SEQ_SPAN = 1_000_000
+
+
+def append_new(path: str, schema: str, identity: list[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing the rows whose ``identity`` is not yet in ``path``.
+
+    ``identity`` must hold ``seq``.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(identity).withColumn("span", F.expr(f"seq div {SEQ_SPAN}"))
+        if batch_id:
+            earlier = batch.sparkSession.read.schema(f"{schema}, batch bigint, span bigint").parquet(path)
+            earlier = earlier.filter(F.col("batch") < batch_id).select("span", *identity)
+            touched = rows.select("span").distinct()
+            rows = rows.join(earlier.join(touched, "span", "left_semi"), ["span", *identity], "left_anti")
+        rows.write.mode("overwrite").partitionBy("span").parquet(os.path.join(path, f"batch={batch_id}"))
+
+    return write
+
+
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Everything written by ``append_new``."""
+    return spark.read.schema(f"{schema}, batch bigint, span bigint").parquet(path).drop("batch", "span")
+
+
 # Keyed upserts ---------------------------------------------------------------
 
 

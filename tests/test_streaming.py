@@ -1,10 +1,8 @@
 """Streams equal batch jobs, across micro-batches and a restart.
 
 Each log is cut into several Parquet files, read one file per micro-batch, so copies
-land in different micro-batches.  Jobs that follow (seq, sub) whatever the arrival
-order get their rows shuffled across files; jobs that de-duplicate within an
-event-time watermark get them in arrival order (their input is late by minutes, not
-days).  The stream runs on the first half of the files, stops, and resumes from its
+land in different micro-batches.  Rows are shuffled across the files, and for the
+appending streams the newest also come first.  The stream runs on the first half of the files, stops, and resumes from its
 checkpoint after the rest arrive.
 """
 
@@ -26,32 +24,25 @@ LOGS = ["input_log", "status_log", "direction_log", "entry_log", "tick_log", "ra
 PARTS = 4
 
 
-def _split(source: str, target: str, name: str, parts: int, upto: int, shuffled: bool) -> None:
+def _split(source: str, target: str, name: str, parts: int, upto: int, newest_first: bool) -> None:
     """Write rows of ``name`` as files 0..upto-1 of ``parts`` under ``target/name.parquet``."""
     table = pq.read_table(os.path.join(source, f"{name}.parquet"))
-    order = list(range(table.num_rows))
-    if shuffled:
-        random.Random(7).shuffle(order)
-        pieces = [sorted(order[i::parts]) for i in range(parts)]
-    else:
+    order = list(range(table.num_rows))[::-1]
+    if newest_first:
         size = -(-len(order) // parts)
         pieces = [order[i * size:(i + 1) * size] for i in range(parts)]
+    else:
+        random.Random(7).shuffle(order)
+        pieces = [sorted(order[i::parts]) for i in range(parts)]
     out = os.path.join(target, f"{name}.parquet")
     os.makedirs(out, exist_ok=True)
     for i in range(upto):
         pq.write_table(table.take(pieces[i]), os.path.join(out, f"part{i}.parquet"))
 
 
-def _staged(sf001, tmp_path, shuffled):
-    folder = str(tmp_path / "logs")
-    for name in LOGS:
-        _split(sf001, folder, name, PARTS, PARTS // 2, shuffled)
-    return folder
-
-
-def _finish(sf001, folder, shuffled):
+def _stage(sf001, folder, upto, newest_first):
     for name in LOGS:
-        _split(sf001, folder, name, PARTS, PARTS, shuffled)
+        _split(sf001, folder, name, PARTS, upto, newest_first)
 
 
 CASES = {
@@ -74,18 +65,17 @@ def feed_routes(t):
     return route_input(t["input_log"])
 
 
-IN_ARRIVAL_ORDER = {"route_input_stream", "change_feed_stream", "decode_entries_stream"}
+NEWEST_FIRST = ["route_input_stream", "change_feed_stream", "decode_entries_stream"]
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_equals_batch_after_restart(spark, sf001, tmp_path, name):
+@pytest.mark.parametrize("name, newest_first", [(n, False) for n in sorted(CASES)] + [(n, True) for n in NEWEST_FIRST])
+def test_stream_equals_batch_after_restart(spark, sf001, tmp_path, name, newest_first):
     spark.conf.unset("eventfold.scan.bucketWidth")
-    shuffled = name not in IN_ARRIVAL_ORDER
-    folder = _staged(sf001, tmp_path, shuffled)
-    root = str(tmp_path / "run")
+    folder, root = str(tmp_path / "logs"), str(tmp_path / "run")
+    _stage(sf001, folder, PARTS // 2, newest_first)
     job = getattr(streams, name)
     job(spark, folder, root=root, max_files=1)
-    _finish(sf001, folder, shuffled)
+    _stage(sf001, folder, PARTS, newest_first)
     got = job(spark, folder, root=root, max_files=1).toPandas()
     tables_ = {n: read_table(spark, sf001, n) for n in LOGS}
     expected = CASES[name](tables_).toPandas()
