@@ -30,10 +30,9 @@ def grid_points(
     e = F.unix_micros(F.col(end))
     # First and last grid index inside [start, end): ceil(start/p) .. ceil(end/p) - 1,
     # in exact integer arithmetic: ceil(v/p) = (v + pmod(-v, p)) / p.
-    p = F.lit(period_us).cast("long")
-    lo = ((s + F.pmod(-s, p)) / p).cast("long")
-    hi = ((e + F.pmod(-e, p)) / p).cast("long") - 1
-    spans = intervals.select(*keys, lo.alias("_lo"), hi.alias("_hi")).filter(F.col("_hi") >= F.col("_lo"))
+    up = lambda c: F.expr(f"({c} + pmod(-{c}, {period_us}L)) div {period_us}L")
+    spans = intervals.select(*keys, s.alias("_s"), e.alias("_e"))
+    spans = spans.select(*keys, up("_s").alias("_lo"), (up("_e") - 1).alias("_hi")).filter(F.col("_hi") >= F.col("_lo"))
     chunks = spans.select(
         *keys, "_lo", "_hi",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_hi") - F.col("_lo")) / chunk).cast("long"))).alias("_c"),
