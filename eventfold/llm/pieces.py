@@ -31,7 +31,7 @@ MARK = "▁"
 UNKNOWN = -1
 NO_RANK = float("inf")
 #: Words whose pieces a task remembers.
-KNOWN_WORDS = 3 << 19
+KNOWN_WORDS = 3 << 18
 
 
 class PieceAutomaton:
