@@ -32,6 +32,8 @@ UNKNOWN = -1
 NO_RANK = float("inf")
 #: Words whose pieces a task remembers.
 KNOWN_WORDS = 3 << 18
+#: Piece ids decoded at once; a longer single text is decoded by itself.
+SLICE_IDS = 1 << 18
 
 
 class PieceAutomaton:
@@ -222,11 +224,13 @@ def encode(texts: pa.Array, model_path: str, unigram: bool = False) -> pa.ListAr
 def decode(ids: pa.ListArray, model_path: str, unigram: bool = False) -> pa.Array:
     """The text of each list of piece ids; bytes that aren't UTF-8 become U+FFFD."""
     automaton, _ = _worker(model_path, unigram)
-    out = []
-    for k in range(0, len(ids), 256):
-        part = ids.slice(k, 256)
-        flat = part.flatten().to_numpy(zero_copy_only=False)
-        size = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
+    out, row = [], 0
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+    while row < len(ids):
+        done = ends[row - 1] if row else 0
+        stop = max(int(np.searchsorted(ends, done + SLICE_IDS, "right")), row + 1)
+        part = ids.slice(row, stop - row)
+        flat, size, row = part.flatten().to_numpy(zero_copy_only=False), np.diff(ends[row:stop], prepend=done), stop
         joined, places = gather_spans(automaton.decoded, automaton.decoded_at[flat], automaton.decoded_at[flat + 1])
         raw, at = joined.tobytes(), places[np.r_[0, np.cumsum(size)]]
         out.extend(raw[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(at[:-1], at[1:], strict=True))
@@ -264,7 +268,14 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
     holds the word mark itself, which reads as a space, differs.  Repeated rows and null ids
     stay, an empty table gives no rows, and other input columns play no part.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), piece_ids(spark, text_col, model_path, unigram).alias("piece_ids"))
-    restored = piece_text(spark, "piece_ids", model_path, unigram) == F.col("text")
-    return rows.select(F.col("id").alias(id_col), "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), restored.alias("restored"))
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            ids = encode(texts, model_path, unigram)
+            yield pa.StructArray.from_arrays([ids, pc.equal(decode(ids, model_path, unigram), texts.cast(pa.string()))], ["piece_ids", "restored"])
+
+    rows = docs.select(F.col(id_col).alias("id"), encoded(F.coalesce(text_col, F.lit(""))).alias("found"))
+    ids = F.col("found.piece_ids")
+    return rows.select(F.col("id").alias(id_col), ids.alias("piece_ids"), F.size(ids).cast("long").alias("n_pieces"), "found.restored")
