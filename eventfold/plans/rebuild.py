@@ -205,31 +205,11 @@ def rebuild_directions(inputs: DataFrame, statuses: DataFrame) -> DataFrame:
     )
 
 
-def _seed_blockers(sessions: DataFrame, body=SEED_BODY) -> DataFrame:
-    """Cells the seed body blocks for the first steps of each session.
-
-    The seed occupies steps ``1 - L`` to 0 for a body of length ``L``; a step
-    conflicts with any of the ``L`` steps before it.
-    """
-    n = len(body)
-    blocks = []
-    for j, (x, y) in enumerate(body):
-        step = j - (n - 1)
-        for k in range(step + 1, step + n + 1):
-            if k >= 1:
-                blocks.append((k, x, y))
-    arr = F.array(*[F.struct(F.lit(k).alias("step"), F.lit(x).alias("x"), F.lit(y).alias("y")) for k, x, y in blocks])
-    return sessions.select("key", "_session", F.explode(arr).alias("b")).select(
-        "key", "_session", F.col("b.step").cast("long").alias("_step"), F.col("b.x").alias("x"), F.col("b.y").alias("y")
-    )
-
-
 def rebuild_paths(
     ticks: DataFrame,
     directions: DataFrame,
     statuses: DataFrame,
     order: list[str] | None = None,
-    body=SEED_BODY,
     width: int = BOARD_WIDTH,
     height: int = BOARD_HEIGHT,
     bucket_width: float | None = None,
@@ -240,17 +220,16 @@ def rebuild_paths(
     its direction is the newest one before it (none or a delete skips it).  Kept
     ticks of a session take steps 1, 2, ...; the head starts at the last body cell
     and moves one cell per step.  A step conflicts when it lands on the border or on
-    a cell held by one of the previous ``len(body)`` steps (the seed body counts as
-    steps before 1); rows after a session's first conflict drop.
+    a cell held by one of the previous three steps (the seed body counts as steps
+    before 1); rows after a session's first conflict drop.
 
-    Conflicts with earlier steps are found by an equi-join: each step blocks its cell
-    for the next ``len(body)`` steps, so no per-session sequential state is needed.
+    Of three cells in a row, one step can only reach the cell of two steps earlier, and
+    does so exactly when it reverses the step before, so the previous direction tells.
     ``order`` names the order columns shared by all three inputs (default seq, sub);
     ``bucket_width`` sizes scan buckets on the first of them (measured when omitted).
     """
     order = order or ["seq", "sub"]
-    n = len(body)
-    hx, hy = body[-1]
+    hx, hy = SEED_BODY[-1]
     t = ticks.select("key", *order, "ts").distinct()
     inits = statuses.filter(F.col("status") == "INITIALIZING").select("key", *order, "ts").distinct().drop("ts")
     dirs = directions.select("key", *order, F.struct("direction").alias("_dir"))
@@ -277,23 +256,17 @@ def rebuild_paths(
             Running("_step", "sum", F.lit(1)),
             Running("_sx", "sum", step_dx("_direction")),
             Running("_sy", "sum", step_dy("_direction")),
+            Running("_before", "last", F.col("_direction"), inclusive=False),
         ],
         width=bucket_width,
-    ).select("key", *order, "ts", "_session", "_step", (F.col("_sx") + hx).alias("x"), (F.col("_sy") + hy).alias("y"))
-    ahead = F.array(*[F.lit(k) for k in range(1, n + 1)])
-    blockers = stepped.select(
-        "key", "_session", F.explode(ahead).alias("_k"), "x", "y", "_step"
-    ).select("key", "_session", (F.col("_step") + F.col("_k")).alias("_step"), "x", "y")
-    sessions = stepped.select("key", "_session").distinct()
-    blocked = blockers.unionByName(_seed_blockers(sessions, body)).distinct().withColumn("_hit", F.lit(True))
+    ).withColumns({"x": F.col("_sx") + hx, "y": F.col("_sy") + hy, "_before": F.coalesce("_before", F.lit("NORTH"))})
     on_border = F.col("x").isin(0, width - 1) | F.col("y").isin(0, height - 1)
-    judged = stepped.join(blocked, on=["key", "_session", "_step", "x", "y"], how="left").withColumn(
-        "conflict", on_border | F.coalesce(F.col("_hit"), F.lit(False))
-    )
-    first = judged.filter("conflict").groupBy("key", "_session").agg(F.min("_step").alias("_first"))
-    kept_rows = judged.join(first, on=["key", "_session"], how="left").filter(
-        F.col("_first").isNull() | (F.col("_step") <= F.col("_first"))
-    )
+    reverses = (step_dx("_direction") + step_dx("_before") == 0) & (step_dy("_direction") + step_dy("_before") == 0)
+    kept_rows = ordered_scan(
+        stepped.withColumn("conflict", on_border | reverses), ["key", "_session"], [*order, "ts"],
+        [Running("_conflicts", "sum", F.col("conflict").cast("int"), inclusive=False)],
+        width=bucket_width,
+    ).filter(F.col("_conflicts") == 0)
     return kept_rows.select(
         "key", *order, "ts", F.col("_session").cast("int").alias("session"), F.col("_step").cast("int").alias("step"),
         F.col("x").cast("int").alias("x"), F.col("y").cast("int").alias("y"), "conflict",
@@ -336,20 +309,20 @@ def direction_drift(inputs: DataFrame, statuses: DataFrame, directions: DataFram
     return both.filter(~F.col("recorded").eqNullSafe(F.col("rebuilt"))).select("key", "seq", "sub", "recorded", "rebuilt")
 
 
-def implied_entries(ticks: DataFrame, directions: DataFrame, statuses: DataFrame, body=SEED_BODY) -> DataFrame:
+def implied_entries(ticks: DataFrame, directions: DataFrame, statuses: DataFrame) -> DataFrame:
     """Board entries implied by seeds and rebuilt paths.
 
     Every INITIALIZING row implies its seed entries; every non-conflicting step
     implies its head cell busy (sub 0) and the freed tail cell -- the cell of the step
-    ``len(body)`` earlier, or a seed cell -- not busy (sub 1).
+    a body's length earlier, or a seed cell -- not busy (sub 1).
     """
-    n = len(body)
+    n = len(SEED_BODY)
     seeds = (
         seed_games(statuses)
         .filter(F.col("log") == "entry")
         .select("key", "seq", "sub", "x", "y", "busy", "kind")
     )
-    every_step = rebuild_paths(ticks, directions, statuses, body=body)
+    every_step = rebuild_paths(ticks, directions, statuses)
     paths = every_step.filter(~F.col("conflict"))
     heads = paths.select("key", "seq", F.lit(0).cast("bigint").alias("sub"), "x", "y", F.lit(True).alias("busy"), F.lit("SNAKE").alias("kind"))
     all_steps = every_step.select(
@@ -358,8 +331,8 @@ def implied_entries(ticks: DataFrame, directions: DataFrame, statuses: DataFrame
     freed = paths.select("key", "seq", "session", (F.col("step") - n).alias("step")).join(
         all_steps, on=["key", "session", "step"], how="left"
     )
-    seed_x = F.element_at(F.array(*[F.lit(x) for x, _ in body]), (F.col("step") + n).cast("int"))
-    seed_y = F.element_at(F.array(*[F.lit(y) for _, y in body]), (F.col("step") + n).cast("int"))
+    seed_x = F.element_at(F.array(*[F.lit(x) for x, _ in SEED_BODY]), (F.col("step") + n).cast("int"))
+    seed_y = F.element_at(F.array(*[F.lit(y) for _, y in SEED_BODY]), (F.col("step") + n).cast("int"))
     tails = freed.select(
         "key", "seq", F.lit(1).cast("bigint").alias("sub"),
         F.when(F.col("step") <= 0, seed_x).otherwise(F.col("tx")).alias("x"),

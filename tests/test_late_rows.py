@@ -1,0 +1,40 @@
+"""The late-row stream finds exactly the rows behind its watermark.
+
+The presses are made up for the test: one each 100 arrivals, at as many seconds.
+"""
+
+from __future__ import annotations
+
+import os
+from datetime import datetime, timedelta
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from eventfold.schemas import TABLE_SCHEMAS
+from eventfold.streaming import jobs as streams
+
+START = datetime(2025, 3, 1)
+
+
+def _write(folder: str, part: int, seconds: dict[int, int]) -> None:
+    """One file of presses; ``seconds`` maps arrival numbers to event times."""
+    times = pa.array([START + timedelta(seconds=s) for s in seconds.values()], pa.timestamp("us", "UTC"))
+    n = len(seconds)
+    table = pa.table({"key": ["g"] * n, "seq": list(seconds), "sub": pa.array([0] * n, pa.int64()), "ts": times, "value": ["UP"] * n})
+    pq.write_table(table, os.path.join(folder, "input_log.parquet", f"part{part}.parquet"))
+
+
+def test_known_late_rows(spark, tmp_path):
+    folder, root = str(tmp_path / "logs"), str(tmp_path / "run")
+    os.makedirs(os.path.join(folder, "input_log.parquet"))
+    for name in streams.LOG_NAMES[1:]:
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    on_time = {seq: seq for seq in range(0, 3000, 100)}
+    # 950 comes before the first advance and 1550 within the ten minutes allowed; 2550 is late
+    _write(folder, 0, on_time | {950: -9000, 1550: 350, 2550: 500})
+    behind = lambda df: {r.seq: r.behind_us // 1_000_000 for r in df.collect()}
+    assert behind(streams.late_rows_stream(spark, folder, root=root)) == {2550: 1900 - 600 - 500}
+    # a small arrival number in a later file is judged by all that arrived before it
+    _write(folder, 1, {50: 100, 60: 2400})
+    assert behind(streams.late_rows_stream(spark, folder, root=root)) == {2550: 800, 50: 2900 - 600 - 100}
