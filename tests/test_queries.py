@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql
+from sql_results import assert_matches_sql
 from pyspark.sql import functions as F
 
 from eventfold.operators.scan import WIDTH_CONF, set_bucket_width

@@ -14,7 +14,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import frames_equal
+from sql_results import frames_equal
 from eventfold.plans import admin, feed, heartbeats, moves, tables, ticks
 from eventfold.sources import raw
 from eventfold.sources.logs import read_table
