@@ -277,7 +277,7 @@ def topic_rules(topic: str, v: Column, k: Column) -> list[tuple[str, Column]]:
 
 def _parsed(raw: DataFrame, topics: list[str]) -> DataFrame:
     msgs = distinct_messages(raw.filter(F.col("topic").isin(*topics)))
-    key = _json(F.col("msg_key")) if "position_usage" in topics else F.lit(None).cast("variant")
+    key = F.when(F.col("topic") == "position_usage", _json(F.col("msg_key")))
     return msgs.withColumns({"_v": _json(F.col("payload")), "_k": key})
 
 
@@ -294,6 +294,25 @@ def _key_ok(topic: str) -> Column:
     return F.col("msg_key").isNotNull()
 
 
+#: Where a message lies in its topic; decoders add it on request.
+POSITION = ["kafka_partition", "kafka_offset"]
+
+
+def decode_cell_usage(raw: DataFrame) -> DataFrame:
+    """Cell-usage records by the cell their key names, with each message's position.
+
+    ``busy`` is null for a delete.
+    """
+    p = _parsed(raw, ["position_usage"])
+    delete = F.col("payload").isNull()
+    k = F.col("_k")
+    return p.filter(_key_ok("position_usage") & (delete | _reason("position_usage").isNull())).select(
+        *POSITION, F.variant_get(k, "$.gameId", "string").alias("game_id"),
+        F.variant_get(k, "$.position.x", "int").alias("x"), F.variant_get(k, "$.position.y", "int").alias("y"),
+        F.when(~delete, F.variant_get(F.col("_v"), "$.busy", "boolean")).alias("busy"),
+    )
+
+
 def decode_entries(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     """Board-entry and cell-usage records as typed rows, deletes included.
 
@@ -301,7 +320,7 @@ def decode_entries(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     message key.  A null payload with a valid key is a delete with null values.
     ``keep_position`` also keeps each message's partition and offset.
     """
-    position = ["kafka_partition", "kafka_offset"] if keep_position else []
+    position = POSITION if keep_position else []
     out = None
     for topic in ENTRY_TOPICS:
         p = _parsed(raw, [topic])
@@ -318,14 +337,15 @@ def decode_entries(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     return out
 
 
-def decode_changelogs(raw: DataFrame) -> DataFrame:
+def decode_changelogs(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     """Status and direction records as typed changelog rows; a null payload deletes."""
+    position = POSITION if keep_position else []
     out = None
     for topic in CHANGELOG_TOPICS:
         p = _parsed(raw, [topic])
         delete = F.col("payload").isNull()
         rows = p.filter(delete | _reason(topic).isNull()).select(
-            "rec_id", "topic", F.col("msg_key").alias("game_id"), "ts",
+            "rec_id", "topic", *position, F.col("msg_key").alias("game_id"), "ts",
             F.when(~delete, F.variant_get(F.col("_v"), "$.type", "string")).alias("value"),
             delete.alias("deleted"),
         )
@@ -333,22 +353,24 @@ def decode_changelogs(raw: DataFrame) -> DataFrame:
     return out
 
 
-def decode_ticks(raw: DataFrame) -> DataFrame:
+def decode_ticks(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     """Tick records as typed tick times (``occuredAt`` milliseconds after the epoch)."""
+    position = POSITION if keep_position else []
     p = _parsed(raw, [TICK_TOPIC])
     return p.filter(F.col("payload").isNotNull() & _reason(TICK_TOPIC).isNull()).select(
-        "rec_id", F.col("msg_key").alias("game_id"), "ts",
+        "rec_id", *position, F.col("msg_key").alias("game_id"), "ts",
         F.timestamp_millis(F.variant_get(F.col("_v"), "$.occuredAt", "long")).alias("occurred_at"),
     )
 
 
-def decode_queues(raw: DataFrame) -> DataFrame:
+def decode_queues(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     """Snake-queue records as an ordered array of typed entries; null deletes."""
+    position = POSITION if keep_position else []
     p = _parsed(raw, [QUEUE_TOPIC])
     delete = F.col("payload").isNull()
     entries = F.transform(F.variant_get(F.col("_v"), "$.entries", "array<variant>"), lambda e: entry_value(e))
     return p.filter(delete | _reason(QUEUE_TOPIC).isNull()).select(
-        "rec_id", F.col("msg_key").alias("game_id"), "ts",
+        "rec_id", *position, F.col("msg_key").alias("game_id"), "ts",
         F.when(~delete, entries).cast(f"array<{ENTRY_STRUCT}>").alias("entries"),
         delete.alias("deleted"),
     )
@@ -371,15 +393,12 @@ def decode_enriched_ticks(raw: DataFrame) -> DataFrame:
 def quarantine_payloads(raw: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """Every distinct message that breaks its topic's rules, with the first broken
     rule as reason.  Null payloads never land here."""
-    out = None
-    for topic in topics or ALL_TOPICS:
-        p = _parsed(raw, [topic])
-        bad = p.filter(F.col("payload").isNotNull()).withColumn("reason", _reason(topic)).filter(
-            F.col("reason").isNotNull()
-        )
-        rows = bad.select("rec_id", "topic", "kafka_partition", "kafka_offset", "msg_key", "ts", "payload", "reason")
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    topics = topics or ALL_TOPICS
+    reason = F.coalesce(*(F.when(F.col("topic") == topic, _reason(topic)) for topic in topics))
+    broken = _parsed(raw, topics).filter(F.col("payload").isNotNull()).withColumn("reason", reason)
+    return broken.filter(F.col("reason").isNotNull()).select(
+        "rec_id", "topic", "kafka_partition", "kafka_offset", "msg_key", "ts", "payload", "reason"
+    )
 
 
 def entry_payload(x: Column, y: Column, busy: Column, kind: Column) -> Column:
