@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.operators.scan import WIDTH_CONF, bucket_width, set_bucket_width
-from eventfold.plans import admin, feed, heartbeats as beats, moves, quality, rebuild, routing, snapshots, tables, ticks
+from eventfold.plans import (
+    admin, feed, heartbeats as beats, moves, presses, publish, purge, quality, rebuild, reports, restore, routing,
+    snapshots, tables, ticks,
+)
 from eventfold.sources import raw
+from eventfold.sources.logs import read_table, write_log
 from eventfold.streaming import jobs as streams
-from eventfold.sources.logs import read_table
 
 
 def _logs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -393,3 +396,59 @@ def paths_from_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
 def late_rows_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a watermarked stream over the five logs would drop as late."""
     return streams.late_rows_stream(spark, folder)
+
+
+def press_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key press with its outcome, its recorded effect and the tick that used it."""
+    logs = _scanned(spark, folder, "input_log", "status_log", "direction_log", "tick_log")
+    return presses.press_trace(*logs)
+
+
+def daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's games, presses by outcome and sessions."""
+    logs = _scanned(spark, folder, "input_log", "status_log", "direction_log", "tick_log")
+    return reports.daily_report(*logs)
+
+
+def tick_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Games running and heartbeats due in every minute."""
+    (statuses,) = _scanned(spark, folder, "status_log")
+    return reports.tick_load(statuses)
+
+
+def session_replays(spark: SparkSession, folder: str) -> DataFrame:
+    """Every session with its display messages in order, written as a table."""
+    entries, statuses = _scanned(spark, folder, "entry_log", "status_log")
+    return _written(spark, reports.session_replays(entries, statuses), "session_replays")
+
+
+def restore_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Every game's current state restored from the topic backup, written as a table."""
+    (records,) = _logs(spark, folder, "raw_records")
+    return _written(spark, restore.restore_games(records), "restore_games")
+
+
+def purge_deleted_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the logs without the history of deleted games and count what went."""
+    names = quality.LOG_NAMES
+    logs = dict(zip(names, _logs(spark, folder, *names)))
+    purge.write_purged_logs(logs, snapshots.run_folder(spark, "purged_logs"))
+    return purge.purged_rows(logs)
+
+
+def publish_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message the game's jobs write, published to its topic's own folder."""
+    logs = _scanned(spark, folder, "input_log", "status_log", "direction_log", "entry_log", "tick_log")
+    return publish.publish_topics(publish.topic_messages(*logs), snapshots.run_folder(spark, "topics"))
+
+
+def high_scores_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 longest finished sessions, kept up to date by a stream."""
+    _scanned(spark, folder, "status_log", "tick_log")
+    return streams.high_scores_stream(spark, folder)
+
+
+def _written(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
+    path = snapshots.run_folder(spark, name)
+    write_log(result, path)
+    return spark.read.schema(result.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.game import intended_direction, is_move_key, opposite_direction
@@ -73,6 +73,17 @@ def moves_with_status(inputs: DataFrame, statuses: DataFrame) -> DataFrame:
     )
 
 
+def move_verdict(status: Column, direction: Column, intended: Column) -> Column:
+    """The first reason to reject a movement press in this state, else ``accepted``."""
+    return (
+        F.when(status.isNull(), F.lit("no_status"))
+        .when(status != "RUNNING", F.lit("not_running"))
+        .when(direction.isNull(), F.lit("no_direction"))
+        .when(F.coalesce(intended == opposite_direction(direction), F.lit(False)), F.lit("reversal"))
+        .otherwise(F.lit("accepted"))
+    )
+
+
 def validate_moves(inputs: DataFrame, statuses: DataFrame, directions: DataFrame) -> DataFrame:
     """Label each distinct movement press with a verdict.
 
@@ -93,13 +104,7 @@ def validate_moves(inputs: DataFrame, statuses: DataFrame, directions: DataFrame
     status = F.col("_st.status")
     direction = F.col("_dir.direction")
     intended = intended_direction("value")
-    verdict = (
-        F.when(status.isNull(), F.lit("no_status"))
-        .when(status != "RUNNING", F.lit("not_running"))
-        .when(direction.isNull(), F.lit("no_direction"))
-        .when(F.coalesce(intended == opposite_direction(direction), F.lit(False)), F.lit("reversal"))
-        .otherwise(F.lit("accepted"))
-    )
+    verdict = move_verdict(status, direction, intended)
     return seen.select(
         "key", "seq", "sub", "ts", "value",
         intended.alias("intended"), status.alias("status"), direction.alias("direction"),
