@@ -46,6 +46,16 @@ def repeated_lines(text: Column) -> Column:
     return F.when(F.instr(text, "\n") == 0, 0).otherwise(let(lines, lambda s: F.size(s) - F.size(F.array_distinct(s)))).cast("long")
 
 
+def mostly_repeated_lines(text: Column, percent: int = 30) -> Column:
+    """Whether lines that equal an earlier one hold over ``percent`` of the characters.
+
+    Characters count, not lines, so a short line that comes twice weighs little.
+    """
+    characters = lambda lines: F.char_length(F.translate(F.array_join(lines, ""), BLANKS, "")).cast("long")
+    repeated = let(F.split(text, "\n", -1), lambda s: 100 * characters(F.array_distinct(s)) < (100 - percent) * characters(s))
+    return F.when(F.instr(text, "\n") == 0, False).otherwise(repeated)
+
+
 def words_in_repeats(words: Column, size: int = 5) -> Column:
     """Words that lie in a window of ``size`` words found twice or more in the same text.
 
@@ -73,7 +83,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "symbols": lambda t: 10 * (F.char_length(t) - without(t, SYMBOLS)) > without(t, BLANKS) / 5,
     "few_letters": lambda t: 10 * F.char_length(F.regexp_replace(t, LETTERS, "")) < 6 * without(t, BLANKS),
     "capitals": lambda t: 2 * F.char_length(F.regexp_replace(t, r"\P{Lu}+", "")) > F.char_length(F.regexp_replace(t, LETTERS, "")),
-    "repeated_lines": lambda t: 10 * repeated_lines(t) > 3 * (F.char_length(t) - without(t, "\n") + 1),
+    "repeated_lines": mostly_repeated_lines,
 }
 
 

@@ -48,6 +48,18 @@ def test_quality_figures_and_verdicts(spark, odd_docs, no_docs):
     assert quality.quality_verdicts(no_docs).count() == 0
 
 
+def _kept(spark, texts: list[str]) -> list[bool]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.kept for r in sorted(quality.quality_verdicts(docs, order=list(quality.RULES)).collect())]
+
+
+def test_repeated_lines_weigh_by_their_characters(spark):
+    # made up for the test: a short line twice around prose, and short lines that make up most of a text
+    prose = "The river rose overnight and the lower meadow was under water by the time the farmer woke."
+    menu = "\n".join(f"{k}\nHome page" for k in ("alpha", "beta", "gamma", "delta", "epsilon", "zeta"))
+    assert _kept(spark, [f"Read more\n{prose}\nRead more", menu]) == [True, False]
+
+
 def test_the_order_of_rules_does_not_change_the_verdict(odd_docs):
     docs, seen = odd_docs.select("doc_id", "text"), set()
     for order in (list(quality.RULES), list(quality.RULES)[::-1]):
