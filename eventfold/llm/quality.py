@@ -20,6 +20,7 @@ from eventfold.llm.staging import stage
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
 LETTERS = r"\P{L}+"  # what is left out to keep letters
+WRITTEN = r"[^\p{L}\p{M}]+"  # the same with combining marks, which write the vowels of many scripts
 #: A text is too short below so many words, and repetitive above this percentage of words
 #: that lie in repeated windows.
 LEAST_WORDS, MOST_REPEATED = 10, 20
@@ -81,7 +82,7 @@ def words_in_repeats(words: Column, size: int = 5) -> Column:
 #: Shares of a text that clean prose keeps within; each rule is true where it rejects.
 RULES: dict[str, Callable[[Column], Column]] = {
     "symbols": lambda t: 10 * (F.char_length(t) - without(t, SYMBOLS)) > without(t, BLANKS) / 5,
-    "few_letters": lambda t: 10 * F.char_length(F.regexp_replace(t, LETTERS, "")) < 6 * without(t, BLANKS),
+    "few_letters": lambda t: 10 * F.char_length(F.regexp_replace(t, WRITTEN, "")) < 6 * without(t, BLANKS),
     "capitals": lambda t: 2 * F.char_length(F.regexp_replace(t, r"\P{Lu}+", "")) > F.char_length(F.regexp_replace(t, LETTERS, "")),
     "repeated_lines": mostly_repeated_lines,
 }

@@ -60,6 +60,15 @@ def test_repeated_lines_weigh_by_their_characters(spark):
     assert _kept(spark, [f"Read more\n{prose}\nRead more", menu]) == [True, False]
 
 
+def test_vowel_marks_count_as_letters(spark):
+    # made up for the test: plain sentences in Hindi and Tamil, then figures with few letters
+    hindi = "हिन्दी में लिखी हुई किताबें पढ़ने से बच्चों की भाषा और भी अच्छी होती है।"
+    tamil = "நாங்கள் நேற்று மாலையில் கடற்கரைக்குச் சென்று நண்பர்களுடன் நீண்ட நேரம் பேசிக்கொண்டிருந்தோம் பின்னர் வீட்டிற்குத் திரும்பினோம்."
+    letters = lambda t: sum(c.isalpha() for c in t) / len("".join(t.split()))
+    assert letters(hindi) < 0.6 and letters(tamil) < 0.6
+    assert _kept(spark, [hindi, tamil, "row 1 22 333 4444 55555 12:30 13:45 14:50 99 100"]) == [True, True, False]
+
+
 def test_the_order_of_rules_does_not_change_the_verdict(odd_docs):
     docs, seen = odd_docs.select("doc_id", "text"), set()
     for order in (list(quality.RULES), list(quality.RULES)[::-1]):
