@@ -60,23 +60,22 @@ def mostly_repeated_lines(text: Column, percent: int = 30) -> Column:
 def words_in_repeats(words: Column, size: int = 5) -> Column:
     """Words that lie in a window of ``size`` words found twice or more in the same text.
 
-    Every window becomes a long: its hash rounded down to a multiple of the number of words,
-    plus its place.  Sorted, equal windows stand side by side, so no pairs are compared.
+    Every window becomes its 64-bit hash and its place.  Sorted, equal windows stand side by
+    side, so no pairs are compared.
     """
-    place = lambda x, w: F.pmod(x, F.size(w).cast("long"))
 
     def packed(w: Column) -> Column:
-        half = lambda i: F.shiftright(F.xxhash64(*(F.get(w, i + k) for k in range(size))), 1)
-        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - size), lambda i: let(half(i), lambda h: h - place(h, w) + i)))
+        window = lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(size)))
+        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - size), lambda i: F.struct(window(i).alias("window"), i.alias("place"))))
 
-    def covered(windows: Column, w: Column) -> Column:
-        window = lambda x: x - place(x, w)
-        twice = F.filter(windows, lambda x, i: (window(x) == window(F.get(windows, i - 1))) | (window(x) == window(F.get(windows, i + 1))))
-        places = F.sort_array(F.transform(twice, lambda x: place(x, w)))
+    def covered(windows: Column) -> Column:
+        other = lambda i: F.get(windows, i)["window"]
+        twice = F.filter(windows, lambda x, i: (x["window"] == other(i - 1)) | (x["window"] == other(i + 1)))
+        places = F.sort_array(F.transform(twice, lambda x: x["place"]))
         new = lambda p: F.transform(p, lambda x, i: F.least(F.lit(size), F.coalesce(F.get(p, i + 1) - x, F.lit(size))))
         return F.aggregate(let(places, new), F.lit(0).cast("long"), lambda total, x: total + x)
 
-    return F.when(F.size(words) <= size, F.lit(0).cast("long")).otherwise(let(words, lambda w: let(packed(w), lambda s: covered(s, w))))
+    return F.when(F.size(words) <= size, F.lit(0).cast("long")).otherwise(let(words, lambda w: let(packed(w), covered)))
 
 
 #: Shares of a text that clean prose keeps within; each rule is true where it rejects.

@@ -69,6 +69,15 @@ def test_vowel_marks_count_as_letters(spark):
     assert _kept(spark, [hindi, tamil, "row 1 22 333 4444 55555 12:30 13:45 14:50 99 100"]) == [True, True, False]
 
 
+def test_windows_with_close_hashes_stay_apart_in_long_texts(spark):
+    # made up for the test: the hashes of the two windows of five words differ in their last digits only
+    close = ["25509232 a b c d", "58322015 a b c d"]
+    text = " ".join([close[0], *(f"w{k}" for k in range(99_990)), close[1]])
+    docs = spark.createDataFrame([(text,), (f"{text} {close[0]}",)], "text string")
+    got = docs.select(quality.words_in_repeats(quality.words_of(docs.text)).alias("n")).collect()
+    assert [r.n for r in got] == [0, 10]
+
+
 def test_the_order_of_rules_does_not_change_the_verdict(odd_docs):
     docs, seen = odd_docs.select("doc_id", "text"), set()
     for order in (list(quality.RULES), list(quality.RULES)[::-1]):
