@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.llm import exact_duplicates, language, licenses, near_duplicates, packing, pieces, quality, sharding, token_counts, warc
+from eventfold.llm import (
+    exact_duplicates, infilling, language, licenses, near_duplicates, packing, pieces, quality, resampling, sharding, simhash, token_counts, warc,
+)
 from eventfold.llm.staging import stage
 from eventfold.session import scratch_root
 
@@ -98,3 +100,23 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     found = warc.read_archives(spark, archives, with_payload=False)
     number = lambda c: F.regexp_extract(c, "([0-9-]+)$", 1).cast("long")
     return found.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange half of the documents for filling in their middle, with digests of what came out
+    and of the text restored from it."""
+    found = infilling.fill_in_middle(_table(spark, folder, "documents"))
+    digest = lambda c: F.sha2(c, 256)
+    back = infilling.restored("output", "form")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), digest(back).alias("restored_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the quarter of the documents that looks most like the benchmark's texts."""
+    found = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose SimHashes of three-word shingles differ in three bits or fewer."""
+    return simhash.similar_documents(_table(spark, folder, "documents"), words=3)
