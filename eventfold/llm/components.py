@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventfold.llm.shared_keys import look_up
 from eventfold.llm.staging import stage
 
 
@@ -76,18 +77,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two star operations until nothing changes: link all larger neighbours to the
     smallest neighbour, then all smaller ones.  The links shrink to one star for each
     component in a number of rounds that grows with the logarithm of its size.  Minimums are
-    combined before the shuffle and joined back, so an id with very many links is split.
+    combined before the shuffle, and the links of an id that has very many are spread over tasks.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+    edges = stage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "links")
     state = None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("e"))
-        small = small.select("e.a", F.col("e.m").alias("b")).filter("a != b").distinct()
-        edges = stage(small, "links")
+        ends = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+        least = ends.groupBy(F.col("e.a").alias("b")).agg(F.min("e.b").alias("m"), F.count("*").alias("n"))
+        large = look_up(edges, least.select("b", F.least("b", "m").alias("m"), "n"), ["b"], "a").select("a", F.col("m").alias("b"))
+        large = stage(large.distinct(), "links")
+        small = look_up(large, large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")), ["a"], "b")
+        small = small.select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("e"))
+        edges = stage(small.select("e.a", F.col("e.m").alias("b")).filter("a != b").distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
         if now == state:
             break

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.llm.components import borders, groups
+from eventfold.llm.shared_keys import look_up
 from eventfold.llm.staging import stage
 from eventfold.session import ship_package
 
@@ -111,15 +112,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     plain = normalised(text_col)
     rows = docs.select(F.col(id_col).alias("id"), F.char_length(F.coalesce(text_col, F.lit(""))).alias("size"), F.sha2(plain, 256).alias("sha"), F.xxhash64(plain).alias("fingerprint"))
     rows = stage(rows, "digests")
-    repeated = stage(repeated_fingerprints(rows, "fingerprint", rows.count()), "repeated")
+    repeated = repeated_fingerprints(rows, "fingerprint", rows.count())
 
     # texts of repeated fingerprints are grouped by their bytes; sizes first, so sums stay in place
     texts = docs.select(F.col(id_col).alias("id"), plain.alias("plain"), F.char_length(F.coalesce(text_col, F.lit(""))).alias("size"), F.xxhash64(plain).alias("fingerprint"))
-    texts = texts.join(repeated.filter("n > 1").select("fingerprint").hint("merge"), "fingerprint", "left_semi")
+    texts = look_up(texts, repeated, ["fingerprint"], "id", "left_semi")
     sizes = texts.groupBy("plain", "size").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     sizes = sizes.select(F.sha2("plain", 256).alias("sha"), "size", "id", "n")
     best = F.max_by("id", F.struct(F.col("id").isNotNull(), "size")).alias("keep_id")
     same = sizes.groupBy("sha").agg(best, F.sum("n").alias("group_size"))
-    out = rows.join(same, "sha", "left")
+    out = look_up(rows, same.withColumn("n", F.col("group_size")), ["sha"], "id")
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return out.select(F.col("id").alias(id_col), keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), F.col("id").eqNullSafe(keep).alias("kept"), F.col("sha").alias("text_sha256"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from eventfold.llm.components import borders, connected_components, groups, in_cells, roots, unite
 from eventfold.llm.shingles import shingle_sets
+from eventfold.llm.shared_keys import look_up
 from eventfold.llm.staging import stage
 from eventfold.llm.textarrays import mix
 from eventfold.session import ship_package
@@ -171,27 +172,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = stage(rows.select("id", _sketches(words)("text").alias("s")).select("id", "s.*"), "sketches")
 
     # documents with equal sets are one from here on, under their smallest id
-    alike = sketches.filter("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(F.min("id").alias("same"), F.first("signature").alias("signature"))
+    alike = sketches.filter("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(F.min("id").alias("same"), F.first("signature").alias("signature"), F.count("*").alias("n"))
     alike = stage(alike.filter("same is not null"), "sets")
     keys = alike.select(F.col("same").alias("id"), F.posexplode("signature").alias("chunk", "value"))
     parts = [F.xxhash64("chunk", F.lit(k), F.col("value").bitwiseAND(F.lit(~(0xFFFF << 16 * k)).cast("long") if k < 3 else F.lit(0xFFFFFFFFFFFF))) for k in range(PLACES)]
     keys = keys.select("id", F.explode(F.array(*parts)).alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = shared.select("key", F.ceil(F.col("n") / BUCKET_ROWS).alias("blocks"))
-    buckets = in_cells(keys.join(shared.hint("merge"), "key"), "id", "blocks").join(alike.select(F.col("same").alias("id"), "signature").hint("merge"), "id")
+    shared = shared.select("key", "n", F.ceil(F.col("n") / BUCKET_ROWS).alias("blocks"))
+    buckets = in_cells(look_up(keys, shared, ["key"], "id", "inner"), "id", "blocks").join(alike.select(F.col("same").alias("id"), "signature").hint("merge"), "id")
     close = buckets.select("key", "cell", "id", "signature").repartition("key", "cell").sortWithinPartitions("key", "cell").mapInArrow(close_signatures, "a long, b long")
     families = stage(connected_components(close).withColumnRenamed("component", "family"), "families")
 
     size = alike.groupBy(F.col("same").alias("id")).agg(F.max("n_shingles").alias("n")).join(families, "id").groupBy("family")
     blocks = F.greatest(F.ceil(F.count("*") / FAMILY_ROWS), F.ceil(F.sum("n") * 8 / FAMILY_BYTES))
-    members = families.join(size.agg(blocks.alias("blocks")), "family")
+    members = look_up(families, size.agg(blocks.alias("blocks"), F.count("*").alias("n")), ["family"], "id")
     texts = rows.join(members.hint("merge"), "id").select("id", "family", "blocks", _sets(words)("text").alias("shingles"))
     cells = in_cells(texts, "id", "blocks").repartition("family", "cell").sortWithinPartitions("family", "cell")
     found = connected_components(cells.select("family", "cell", "id", "shingles").mapInArrow(_confirm(percent), "a long, b long"))
 
     # a component's smallest id is also the smallest over its copies
     least = alike.join(found.withColumnRenamed("id", "same"), "same", "left")
-    least = least.select("fingerprint", "n_shingles", F.coalesce("component", "same").alias("component_id"))
-    out = sketches.join(least, ["fingerprint", "n_shingles"], "left")
+    least = least.select("fingerprint", "n_shingles", "n", F.coalesce("component", "same").alias("component_id"))
+    out = look_up(sketches, least, ["fingerprint", "n_shingles"], "id")
     component = F.coalesce("component_id", "id")
     return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, component.isNull()).alias("kept"))

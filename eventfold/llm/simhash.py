@@ -170,5 +170,5 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     known = prints.filter("id is not null").select("id", "fingerprint")
     found = connected_components(close_fingerprints(known, radius))
     groups = prints.join(found, "id", "left").select("fingerprint", "n", F.coalesce("component", "id").alias("component_id"))
-    out = look_up(rows, groups, "fingerprint")
+    out = look_up(rows, groups, ["fingerprint"], "id")
     return out.select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -19,10 +19,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfold.llm.shared_keys import look_up
 from eventfold.session import ship_package
 
 MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1.1\r\n"
+#: Every version of the format that is read begins so.
+START = b"WARC/1."
 READ_BYTES = 1 << 20
 #: A new archive begins after so many bytes.
 ARCHIVE_BYTES = 1 << 30
@@ -36,15 +39,17 @@ def as_revisits(pages: DataFrame, id_col: str, payload_col: str, least_bytes: in
     """Add ``refers_to``: of equal payloads of ``least_bytes`` or more, the largest id is kept whole.
 
     Null for the record that is kept whole, for short payloads and for those without a copy.
+    Repeated rows of the largest id are all kept whole.  Columns of ``pages`` must not begin
+    with an underscore or be named ``refers_to``.
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     long = F.octet_length(payload) >= least_bytes
-    digests = pages.filter(long).select(F.sha2(payload, 256).alias("digest"), F.col(id_col).alias("id"))
-    latest = digests.groupBy("digest").agg(F.max("id").alias("latest"), F.count("*").alias("n")).filter("n > 1").select("digest", "latest")
-    # a digest of null (short payloads) meets nothing
-    rows = pages.withColumn("digest", F.when(long, F.sha2(payload, 256)))
-    rows = rows.join(latest.hint("merge"), "digest", "left").drop("digest")
-    return rows.withColumn("refers_to", F.when(~F.col("latest").eqNullSafe(F.col(id_col)), F.col("latest"))).drop("latest")
+    digests = pages.filter(long).select(F.sha2(payload, 256).alias("_digest"), F.col(id_col).alias("_id"))
+    latest = digests.groupBy("_digest").agg(F.max("_id").alias("_latest"), F.count("*").alias("n")).filter("n > 1")
+    rows = look_up(pages.filter(long).withColumn("_digest", F.sha2(payload, 256)), latest, ["_digest"], id_col)
+    refers_to = F.when(~F.col("_latest").eqNullSafe(F.col(id_col)), F.col("_latest"))
+    rows = rows.withColumn("refers_to", refers_to).select(*pages.columns, "refers_to")
+    return rows.unionByName(pages.filter(~long).withColumn("refers_to", F.lit(None).cast(pages.schema[id_col].dataType)))
 
 
 def _header(name: str, value: str | None) -> bytes:
@@ -139,13 +144,13 @@ class _Members:
         try:
             while True:
                 parts.append(unpacker.decompress(data))
-                if len(seen) < len(VERSION):
-                    seen = (seen + parts[-1])[: len(VERSION)]
-                    if not VERSION.startswith(seen):
+                if len(seen) < len(START):
+                    seen = (seen + parts[-1])[: len(START)]
+                    if not START.startswith(seen):
                         return None, b"", 0
                 if unpacker.eof:
                     rest = unpacker.unused_data
-                    return b"".join(parts) if len(seen) == len(VERSION) else None, rest, end - len(rest)
+                    return b"".join(parts) if len(seen) == len(START) else None, rest, end - len(rest)
                 data = self._more(end)
                 if not data:
                     return None, b"", 0  # cut off
@@ -154,17 +159,26 @@ class _Members:
             return None, b"", 0
 
 
+def _hex_digest(stated: str) -> str | None:
+    """The hex form of a digest such as ``sha1:`` and 32 letters in base 32."""
+    digest = stated.rpartition(":")[2]
+    return (base64.b32decode(digest).hex() if len(digest) == 32 else digest.lower()) or None
+
+
 def parse(member: bytes) -> dict:
-    """The fields of a record.  A revisit has no payload; its size comes from the HTTP header."""
+    """The fields of a record.  A revisit has no payload; its size comes from the HTTP header.
+
+    The payload of an HTTP response or request is what follows its header; other records are
+    payload as a whole.
+    """
     head, _, rest = member.partition(b"\r\n\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
     block = rest[: int(fields["content-length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    http, _, payload = block.partition(b"\r\n\r\n") if fields.get("content-type", "").startswith("application/http") else (b"", b"", block)
     out = {"record_id": fields["warc-record-id"].strip("<>"), "record_type": fields["warc-type"], "uri": fields.get("warc-target-uri"), "date": fields.get("warc-date"), "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None}
     if out["record_type"] == "revisit":
         sizes = [int(x.partition(b":")[2]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")]
-        return out | {"payload_digest": base64.b32decode(digest).hex() if digest else None, "payload_bytes": sizes[0] if sizes else None, "payload": None}
+        return out | {"payload_digest": _hex_digest(fields.get("warc-payload-digest", "")), "payload_bytes": sizes[0] if sizes else None, "payload": None}
     return out | {"payload_digest": hashlib.sha1(payload).hexdigest(), "payload_bytes": len(payload), "payload": payload}
 
 

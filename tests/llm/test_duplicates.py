@@ -12,6 +12,7 @@ import pytest
 
 from eventfold.llm import exact_duplicates, near_duplicates
 from eventfold.llm.components import connected_components
+from eventfold.llm.shared_keys import look_up
 from llm_rows import ODD_TEXTS, SCHEMA
 
 
@@ -106,3 +107,12 @@ def test_connected_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 160)}
+
+
+def test_a_key_with_very_many_rows_is_spread(spark):
+    rows = spark.createDataFrame([(1, k) for k in range(3000)] + [(k, k) for k in range(2, 2000)], "key long, id long")
+    facts = rows.groupBy("key").count().selectExpr("key", "count as n", "key * 2 as twice").filter("key < 1000")
+    found = look_up(rows, facts, ["key"], "id")
+    got = {(r.key, r.id): r.twice for r in found.collect()}
+    assert got == {(r.key, r.id): r.key * 2 if r.key < 1000 else None for r in rows.collect()}
+    assert look_up(rows, facts, ["key"], "id", "left_semi").count() == 3000 + 998

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from eventfold.llm import shared_keys, simhash
+from eventfold.llm import simhash
 from eventfold.llm.components import connected_components
 from llm_rows import ODD_TEXTS, SCHEMA
 
@@ -86,11 +86,3 @@ def test_links_connect_all_close_pairs(spark, monkeypatch, block_rows):
     found = dict(connected_components(links).collect())
     assert {i: found.get(i, i) for i, _ in rows} == _groups(rows, 3)
     assert links.count() <= 70 * len(rows)
-
-
-def test_look_up_with_large_and_small_keys(spark, monkeypatch):
-    monkeypatch.setattr(shared_keys, "LARGE_SHARE", 10)
-    rows = spark.createDataFrame([(1, k) for k in range(80)] + [(k, k) for k in range(2, 22)], "key long, k long")
-    facts = rows.groupBy("key").count().selectExpr("key", "count as n", "key * 2 as twice").filter("key < 20")
-    got = {(r.key, r.k): r.twice for r in shared_keys.look_up(rows, facts, "key").collect()}
-    assert got == {(r.key, r.k): r.key * 2 if r.key < 20 else None for r in rows.collect()}

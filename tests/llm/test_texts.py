@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import itertools
 import re
@@ -142,3 +143,22 @@ def test_archives_give_every_record_once_for_any_range(spark, tmp_path):
             assert i == 1 or bytes(r.payload) == data
     none = stage(warc.write_archives(rows.filter("false"), str(tmp_path / "none"), "x"), "manifest")
     assert warc.read_archives(spark, none).count() == 0
+
+
+def test_archives_of_the_older_version_are_read(spark, tmp_path):
+    # made up for the test: an archive as a crawler writes it, with a description first
+    def member(kind: str, content_type: str, block: bytes, **more: str) -> bytes:
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{kind}>", f"Content-Type: {content_type}", f"Content-Length: {len(block)}"]
+        lines += [f"{k.replace('_', '-')}: {v}" for k, v in more.items()]
+        return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\n"
+    data = member("warcinfo", "application/warc-fields", b"software: none\r\n")
+    data += member("response", "application/http; msgtype=response", http + b"hello")
+    data += member("revisit", "application/http; msgtype=response", http, WARC_Payload_Digest="sha1:VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N")
+    path = tmp_path / "old.warc.gz"
+    path.write_bytes(data)
+    archives = spark.createDataFrame([(str(path), len(data))], "path string, n_bytes long")
+    got = {r.record_type: r for r in warc.read_archives(spark, archives, range_bytes=100).collect()}
+    assert {k: r.payload and bytes(r.payload) for k, r in got.items()} == {"warcinfo": b"software: none\r\n", "response": b"hello", "revisit": None}
+    assert got["revisit"].payload_digest == got["response"].payload_digest and got["revisit"].payload_bytes == 5
