@@ -366,7 +366,6 @@ def active_games_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def heartbeats_stream(spark: SparkSession, folder: str) -> DataFrame:
     """500 ms heartbeats emitted by a stream, driven by event time."""
-    _scanned(spark, folder, "status_log")
     return streams.heartbeats_stream(spark, folder)
 
 
@@ -393,9 +392,9 @@ def paths_from_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
     return rebuild.paths_from_heartbeats(statuses, directions, time_width=width)
 
 
-def late_rows_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows a watermarked stream over the five logs would drop as late."""
-    return streams.late_rows_stream(spark, folder)
+def play_games_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every status, direction and board entry that games write when played live from their presses and ticks."""
+    return streams.play_games_stream(spark, folder)
 
 
 def press_trace(spark: SparkSession, folder: str) -> DataFrame:

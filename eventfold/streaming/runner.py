@@ -4,8 +4,8 @@ Three patterns, all restartable from their checkpoint:
 
 * **Appending without copies** (routing, change feed): each micro-batch writes the rows
   that no earlier one has written, under its batch id, so a replayed batch overwrites
-  its own output.  Copies share their ``seq``, and output lies in ranges of ``seq``, so
-  a batch is compared only with the ranges it touches, however late a row arrives.
+  its own output.  Copies share their ``ts``, and output lies in a folder for each day, so
+  a batch is compared only with the days it touches, however late a row arrives.
 * **Keyed upserts** (current-state tables): each micro-batch's rows are folded to one
   row per key and written as that batch's delta, under a folder named by batch id, so
   a replayed batch overwrites its own delta.  The table is the newest row per key over
@@ -75,31 +75,30 @@ def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # Appending without copies ----------------------------------------------------
 
-#: Arrival numbers that share a folder of output.
-SEQ_SPAN = 1_000_000
-
-
-def append_new(path: str, schema: str, identity: list[str]) -> Callable[[DataFrame, int], None]:
+def append_new(path: str, schema: str, identity: list[str], sink: str | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing the rows whose ``identity`` is not yet in ``path``.
 
-    ``identity`` must hold ``seq``.
+    Copies are equal in ``ts``, so output lies in a folder for each UTC day and a batch is
+    compared only with the days it touches.  The values of the column ``sink`` get folders of
+    their own; one write fills them all, so that a batch is in every sink or in none.
     """
+    folders = [sink, "day"] if sink else ["day"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(identity).withColumn("span", F.expr(f"seq div {SEQ_SPAN}"))
+        rows = batch.dropDuplicates(identity).withColumn("day", F.to_date("ts"))
         if batch_id:
-            earlier = batch.sparkSession.read.schema(f"{schema}, batch bigint, span bigint").parquet(path)
-            earlier = earlier.filter(F.col("batch") < batch_id).select("span", *identity)
-            touched = rows.select("span").distinct()
-            rows = rows.join(earlier.join(touched, "span", "left_semi"), ["span", *identity], "left_anti")
-        rows.write.mode("overwrite").partitionBy("span").parquet(os.path.join(path, f"batch={batch_id}"))
+            earlier = batch.sparkSession.read.schema(f"{schema}, batch bigint, day date").parquet(path)
+            earlier = earlier.filter(F.col("batch") < batch_id).select("day", *identity)
+            touched = rows.select("day").distinct()
+            rows = rows.join(earlier.join(touched, "day", "left_semi"), ["day", *identity], "left_anti")
+        rows.write.mode("overwrite").partitionBy(*folders).parquet(os.path.join(path, f"batch={batch_id}"))
 
     return write
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Everything written by ``append_new``."""
-    return spark.read.schema(f"{schema}, batch bigint, span bigint").parquet(path).drop("batch", "span")
+    """Everything written by ``append_new``; a filter on the sink's column reads its folders only."""
+    return spark.read.schema(f"{schema}, batch bigint, day date").parquet(path).drop("batch", "day")
 
 
 # Keyed upserts ---------------------------------------------------------------
