@@ -343,19 +343,16 @@ def change_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """SPACE commands judged by a stream against the status as of their order."""
-    _scanned(spark, folder, "input_log", "status_log")
     return streams.status_transitions_stream(spark, folder)
 
 
 def validate_moves_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Movement presses labelled by a stream using state as of their order."""
-    _scanned(spark, folder, "input_log", "status_log", "direction_log")
     return streams.validate_moves_stream(spark, folder)
 
 
 def evaluate_ticks_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks evaluated by a stream against direction, head, tail and occupancy."""
-    _scanned(spark, folder, "tick_log", "direction_log", "entry_log")
     return streams.evaluate_ticks_stream(spark, folder)
 
 
