@@ -8,7 +8,7 @@ Three patterns, all restartable from their checkpoint:
   a batch is compared only with the days it touches, however late a row arrives.
 * **Keyed upserts** (current-state tables): each micro-batch's rows are folded to one
   row per key and written as that batch's delta, under a folder named by batch id, so
-  a replayed batch overwrites its own delta.  The table is the newest row per key over
+  a replayed batch overwrites its own delta; deltas are merged level by level.  The table is the newest row per key over
   all deltas -- a max, so batch order and replays do not matter.
 * **Keyed recompute** (jobs whose answer depends on the order of all earlier rows):
   each micro-batch lands its rows (again under its batch id) and the batch job is
@@ -21,8 +21,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.operators.changelog import latest_per_key
@@ -104,20 +105,51 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # Keyed upserts ---------------------------------------------------------------
 
 
+#: So many deltas of one level are merged into one of the next.
+MERGED = 8
+
+
 def upsert_batches(root: str, keys: list[str], order: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's newest row per key as a delta."""
+    """A ``foreachBatch`` function writing each batch's newest row per key as a delta.
+
+    Every ``MERGED`` deltas of a level become one of the next level, so that a row is rewritten
+    only a few times and a table of n batches lies in about ``MERGED`` * log(n) folders.
+    """
+
+    def folder(level: int, last: int) -> str:
+        return os.path.join(root, "deltas", f"level={level}", f"last={last}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folded = latest_per_key(batch, keys, order)
-        folded.write.mode("overwrite").parquet(os.path.join(root, "deltas", f"batch={batch_id}"))
+        latest_per_key(batch, keys, order).write.mode("overwrite").parquet(folder(0, batch_id))
+        level, span = 0, 1
+        while (batch_id + 1) % (span * MERGED) == 0:
+            parts = [folder(level, batch_id - k * span) for k in range(MERGED)]
+            merged = batch.sparkSession.read.schema(batch.schema).parquet(*parts)
+            level, span = level + 1, span * MERGED
+            latest_per_key(merged, keys, order).write.mode("overwrite").parquet(folder(level, batch_id))
 
     return write
 
 
+def delta_folders(batches: int) -> list[tuple[int, int]]:
+    """(level, last batch) of the fewest deltas that together hold the first ``batches``."""
+    found, done, level = [], 0, 0
+    while MERGED ** (level + 1) <= batches:
+        level += 1
+    while done < batches:
+        while done + MERGED**level > batches:
+            level -= 1
+        done += MERGED**level
+        found.append((level, done - 1))
+    return found
+
+
 def read_upserted(spark: SparkSession, root: str, schema: str, keys: list[str], order: list[str]) -> DataFrame:
-    """The table behind an upserted stream: newest row per key over every delta."""
-    deltas = _read_parts(spark, os.path.join(root, "deltas"), schema)
-    return latest_per_key(deltas, keys, order)
+    """The table behind an upserted stream: newest row per key over its merged deltas."""
+    deltas = spark.read.schema(f"{schema}, level int, last bigint").parquet(os.path.join(root, "deltas"))
+    newest = spark.read.schema("level int, last bigint").parquet(os.path.join(root, "deltas")).agg(F.max("last")).first()[0]
+    parts = [F.lit(False)] + [(F.col("level") == k) & (F.col("last") == n) for k, n in delta_folders(-1 if newest is None else newest + 1)]
+    return latest_per_key(deltas.filter(reduce(Column.__or__, parts)).drop("level", "last"), keys, order)
 
 
 # Keyed recompute -------------------------------------------------------------

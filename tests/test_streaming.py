@@ -19,6 +19,7 @@ from eventfold.plans import admin, feed, heartbeats, moves, tables, ticks
 from eventfold.sources import raw
 from eventfold.sources.logs import read_table
 from eventfold.streaming import jobs as streams
+from eventfold.streaming.runner import delta_folders, read_upserted, upsert_batches
 
 LOGS = ["input_log", "status_log", "direction_log", "entry_log", "tick_log", "raw_records"]
 PARTS = 4
@@ -70,7 +71,6 @@ NEWEST_FIRST = ["route_input_stream", "change_feed_stream", "decode_entries_stre
 
 @pytest.mark.parametrize("name, newest_first", [(n, False) for n in sorted(CASES)] + [(n, True) for n in NEWEST_FIRST])
 def test_stream_equals_batch_after_restart(spark, sf001, tmp_path, name, newest_first):
-    spark.conf.unset("eventfold.scan.bucketWidth")
     folder, root = str(tmp_path / "logs"), str(tmp_path / "run")
     _stage(sf001, folder, PARTS // 2, newest_first)
     job = getattr(streams, name)
@@ -81,3 +81,27 @@ def test_stream_equals_batch_after_restart(spark, sf001, tmp_path, name, newest_
     expected = CASES[name](tables_).toPandas()
     ok, msg = frames_equal(got, expected)
     assert ok, msg
+
+
+def test_appended_output_has_a_folder_for_each_day_and_sink(spark, sf001, tmp_path):
+    routed = streams.route_input_stream(spark, sf001, root=str(tmp_path))
+    sinks = {d.name: len(list(d.iterdir())) for d in (tmp_path / "routes" / "batch=0").iterdir() if d.is_dir()}
+    assert sorted(k for k in sinks if "crc" not in k) == ["route=admin", "route=dead_letter", "route=movement"]
+    assert max(sinks.values()) <= 8
+    assert "route#" in routed.filter("route = 'admin'")._jdf.queryExecution().toString().split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_upserts_merge_their_deltas(spark, tmp_path):
+    """After many micro-batches, also replayed ones, a read touches few folders."""
+    write = upsert_batches(str(tmp_path), ["key"], ["seq"])
+    want = {}
+    for batch in [*range(20), 15, 16]:
+        rows = [(k, batch * 10 - k * (batch % 3), f"{k} {batch}") for k in range(batch % 5, 9)]
+        write(spark.createDataFrame(rows, "key long, seq long, v string").coalesce(1), batch)
+        want |= {k: max((s, v), want.get(k, (-99, ""))) for k, s, v in rows}
+    got = read_upserted(spark, str(tmp_path), "key long, seq long, v string", ["key"], ["seq"])
+    assert {r.key: (r.seq, r.v) for r in got.collect()} == want
+    for n in (0, 1, 7, 8, 9, 64, 1000):
+        parts = delta_folders(n)
+        assert sum(8**level for level, _ in parts) == n and len(parts) <= 7 * 4
+        assert [last for _, last in parts][-1:] == [n - 1] * (n > 0)
