@@ -1,12 +1,15 @@
 """Jobs: each reads the tables it needs from a folder and returns its result.
 
 Every function takes ``(spark, folder)``, where ``folder`` holds the logs as
-``<name>.parquet`` tables, and returns a lazy DataFrame; nothing is collected.  Jobs
+``<name>.parquet`` tables, and returns a DataFrame; nothing is collected.  Jobs whose result
+feeds other logs write these to a folder of their own under the shared scratch folder.  Jobs
 that run ordered scans first measure one bucket width over the logs they scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,25 +47,31 @@ def _scanned(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 def route_input(spark: SparkSession, folder: str) -> DataFrame:
     """Route raw key presses to movement, admin or dead letters."""
     (inputs,) = _logs(spark, folder, "input_log")
-    return routing.route_input(inputs)
+    routed = routing.route_input(inputs)
+    target = snapshots.run_folder(spark, "route_input")
+    routing.write_routes(routed, target)
+    return spark.read.schema(routed.schema).parquet(target)
 
 
 def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Unroutable presses and illegal admin commands in one dead-letter log."""
     inputs, statuses = _scanned(spark, folder, "input_log", "status_log")
-    return routing.dead_letters(inputs, statuses)
+    letters = routing.dead_letters(inputs, statuses)
+    target = snapshots.run_folder(spark, "dead_letters")
+    routing.write_dead_letters(letters, target)
+    return spark.read.schema(letters.schema).parquet(target)
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Each SPACE command judged against the status it found."""
     inputs, statuses = _scanned(spark, folder, "input_log", "status_log")
-    return admin.status_transitions(inputs, statuses)
+    return _written(spark, admin.status_transitions(inputs, statuses), "status_transitions", admin.write_transitions)
 
 
 def seed_games(spark: SparkSession, folder: str) -> DataFrame:
     """RUNNING, NORTH and the 83 starting entries for every initialisation."""
     (statuses,) = _logs(spark, folder, "status_log")
-    return admin.seed_games(statuses)
+    return _written(spark, admin.seed_games(statuses), "seed_games", admin.write_seed_outputs)
 
 
 def inputs_with_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +95,7 @@ def validate_moves(spark: SparkSession, folder: str) -> DataFrame:
 def direction_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Direction changelog rows written for accepted presses."""
     inputs, statuses, directions = _scanned(spark, folder, "input_log", "status_log", "direction_log")
-    return moves.direction_updates(inputs, statuses, directions)
+    return _written(spark, moves.direction_updates(inputs, statuses, directions), "direction_updates")
 
 
 def ticks_enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +113,7 @@ def tick_target_cells(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Each tick decided: the game ends or the snake moves."""
     tick_log, directions, entries = _scanned(spark, folder, "tick_log", "direction_log", "entry_log")
-    return ticks.evaluate_ticks(tick_log, directions, entries)
+    return _written(spark, ticks.evaluate_ticks(tick_log, directions, entries), "evaluate_ticks", ticks.write_tick_outputs)
 
 
 def conflict_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +133,10 @@ def derived_status_log(spark: SparkSession, folder: str) -> DataFrame:
 def change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Display messages for entries and game ends."""
     entries, statuses = _logs(spark, folder, "entry_log", "status_log")
-    return feed.change_feed(entries, statuses)
+    messages = feed.change_feed(entries, statuses)
+    target = snapshots.run_folder(spark, "change_feed")
+    feed.write_change_feed(messages, target)
+    return spark.read.parquet(target).withColumnRenamed("msg_key", "key").select(messages.columns)
 
 
 def active_games(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,15 +212,20 @@ def snake_tails(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the typed logs that break their rules, with the reason."""
+    """Rows of the typed logs that break their rules, with the reason; both these and the passing
+    rows of each log are written."""
     names = quality.LOG_NAMES
-    return quality.validate_logs(dict(zip(names, _logs(spark, folder, *names))))
+    target = snapshots.run_folder(spark, "validate_logs")
+    quality.write_validation(dict(zip(names, _logs(spark, folder, *names))), target)
+    return spark.read.parquet(f"{target}/quarantine")
 
 
 def dedupe_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The entry log without redelivered copies."""
     (entries,) = _logs(spark, folder, "entry_log")
-    return quality.dedupe_entries(entries)
+    target = snapshots.run_folder(spark, "dedupe_entries")
+    quality.write_dedupe_entries(entries, target)
+    return spark.read.schema(entries.schema).parquet(target)
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +249,7 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
 def heartbeats(spark: SparkSession, folder: str) -> DataFrame:
     """500 ms heartbeats for every game while its status says it runs."""
     (statuses,) = _scanned(spark, folder, "status_log")
-    return beats.heartbeats(statuses)
+    return _written(spark, beats.heartbeats(statuses), "heartbeats")
 
 
 def rebuild_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,49 +291,54 @@ def entry_drift(spark: SparkSession, folder: str) -> DataFrame:
 def decode_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Board-entry and cell-usage topic records decoded into typed rows."""
     (records,) = _logs(spark, folder, "raw_records")
+    _written(spark, raw.quarantine_payloads(records, topics=raw.ENTRY_TOPICS), "quarantine")
     return raw.decode_entries(records)
 
 
 def decode_changelogs(spark: SparkSession, folder: str) -> DataFrame:
     """Status and direction topic records decoded into typed changelog rows."""
     (records,) = _logs(spark, folder, "raw_records")
+    _written(spark, raw.quarantine_payloads(records, topics=list(raw.CHANGELOG_TOPICS)), "quarantine")
     return raw.decode_changelogs(records)
 
 
 def decode_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Tick topic records decoded into typed tick times."""
     (records,) = _logs(spark, folder, "raw_records")
+    _written(spark, raw.quarantine_payloads(records, topics=[raw.TICK_TOPIC]), "quarantine")
     return raw.decode_ticks(records)
 
 
 def decode_queues(spark: SparkSession, folder: str) -> DataFrame:
     """Snake-queue topic records decoded into ordered entry arrays."""
     (records,) = _logs(spark, folder, "raw_records")
+    _written(spark, raw.quarantine_payloads(records, topics=[raw.QUEUE_TOPIC]), "quarantine")
     return raw.decode_queues(records)
 
 
 def decode_enriched_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched tick commands decoded into typed rows."""
     (records,) = _logs(spark, folder, "raw_records")
+    _written(spark, raw.quarantine_payloads(records, topics=[raw.ENRICHED_TOPIC]), "quarantine")
     return raw.decode_enriched_ticks(records)
 
 
 def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records that fail their topic's decoding rules."""
     (records,) = _logs(spark, folder, "raw_records")
-    return raw.quarantine_payloads(records)
+    return _written(spark, raw.quarantine_payloads(records), "quarantine_payloads")
 
 
 def encode_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Board entries exported as keyed JSON messages."""
     (entries,) = _logs(spark, folder, "entry_log")
-    return raw.encode_entries(entries)
+    return _written(spark, raw.encode_entries(entries), "encode_entries")
 
 
 def encode_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Current cell occupancy exported as JSON messages under composite cell keys."""
     (entries,) = _logs(spark, folder, "entry_log")
-    return raw.encode_occupancy(tables.cell_occupancy(entries))
+    return _written(spark, raw.encode_occupancy(tables.cell_occupancy(entries)), "encode_occupancy")
 
 
 def status_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,7 +466,11 @@ def high_scores_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streams.high_scores_stream(spark, folder)
 
 
-def _written(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
-    path = snapshots.run_folder(spark, name)
-    write_log(result, path)
-    return spark.read.schema(result.schema).parquet(path)
+def _written(spark: SparkSession, result: DataFrame, name: str, outputs: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
+    """Write a result, and from it the ``outputs`` that go to logs of their own; returns what was written."""
+    target = snapshots.run_folder(spark, name)
+    write_log(result, f"{target}/result")
+    stored = spark.read.schema(result.schema).parquet(f"{target}/result")
+    if outputs:
+        outputs(stored, target)
+    return stored

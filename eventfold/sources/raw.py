@@ -148,12 +148,15 @@ MOST_MILLIS = (2**63 - 1) // 1000
 def _json(text: Column) -> Column:
     """Parse JSON text into a variant; null when it is not one JSON object.
 
-    The parser stops after the first value it finds, so the text is parsed as the first of
-    two array elements: text that ends early or goes on after its object breaks that.
+    The parser stops after the first value it finds, so the text is parsed inside an array and
+    inside an object, each with a last element of its own: text that ends early or goes on
+    after its object breaks at least one of them, since it can't close both.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",1]")))
-    alone = F.try_variant_get(framed, "$[1]", "int").isNotNull() & F.try_variant_get(framed, "$[2]", "variant").isNull()
-    value = F.try_variant_get(framed, "$[0]", "variant")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",1]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')))
+    last = F.try_variant_get(listed, "$[1]", "int").isNotNull() & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    alone = last & F.try_variant_get(named, "$.end", "int").isNotNull()
+    value = F.try_variant_get(listed, "$[0]", "variant")
     return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 

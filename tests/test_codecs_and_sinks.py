@@ -123,6 +123,7 @@ def test_decoding_takes_exactly_one_object_with_a_time_in_range(spark):
     """Payloads made up for the test; each is decoded or quarantined, never both."""
     good = ['{"occuredAt":5}', '{"occuredAt":5}\n', '\t{"occuredAt":5}', '{"occuredAt":9223372036854775}']
     bad = ['{"occuredAt":5}}', '{"occuredAt":5} junk}', '{"occuredAt":5},{}', '{"occuredAt":5},"w":1', '{"occuredAt":5', "[]", "5", "",
+           '{"occuredAt":5},1] junk', '{"occuredAt":5},1]', '{"occuredAt":5},"end":1} junk', '{"occuredAt":5},"end":1}',
            '{"occuredAt":9223372036854775807}', '{"occuredAt":-9223372036854775808}', '{"occuredAt":9223372036854776}']
     rows = [(k, "game_ticks", 0, k, "g", None, text) for k, text in enumerate(good + bad)]
     records = spark.createDataFrame(rows, "rec_id long, topic string, kafka_partition int, kafka_offset long, msg_key string, ts timestamp, payload string")
