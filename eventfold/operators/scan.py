@@ -29,11 +29,14 @@ as a per-key total over all rows (``totals``).
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventfold.session import scratch_root
+
 DEFAULT_ROWS_PER_BUCKET = 8_000_000
 
 _B = "_scan_bucket"
@@ -127,6 +130,11 @@ def ordered_scan(
     base = with_bucket(df, first, width)
     if dedupe:
         base = base.repartition(*part).dropDuplicates()
+    # Rows and bucket totals both read the stored rows, so scans that follow one another
+    # compute their input once each instead of twice as often at every step.
+    path = f"{scratch_root(df.sparkSession)}/scan-{uuid.uuid4().hex}"
+    base.write.parquet(path)
+    base = df.sparkSession.read.schema(base.schema).parquet(path)
 
     # Level 1: running values inside each (key, bucket).
     w_inc = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
@@ -168,15 +176,18 @@ def ordered_scan(
     if more:
         level1 = level1.withColumns(more)
 
-    # Bucket totals: the inclusive values on each bucket's last row.
+    # Bucket totals: plain aggregates of the rows.  Only the peak of a running sum needs windows.
     tot_fields = []
     for name, a in need.items():
-        tot_fields.append(F.col(local_inc[name]).alias(f"t_{name}"))
+        if a.kind == "last":
+            total = F.max_by(a.expr, F.when(a.expr.isNotNull(), F.struct(*order_cols)))
+        else:
+            total = F.max(a.expr) if a.kind == "max" else F.sum(a.expr)
+        tot_fields.append(total.alias(f"t_{name}"))
         if a.kind == "maxsum":
-            tot_fields.append(F.col(f"_m_{name}").alias(f"tm_{name}"))
-    summary = level1.groupBy(*part).agg(
-        F.max_by(F.struct(*tot_fields), F.struct(*order_cols)).alias("_t")
-    )
+            tot_fields.append(F.max(f"_m_{name}").alias(f"tm_{name}"))
+    peaks_too = any(a.kind == "maxsum" for a in need.values())
+    summary = (level1 if peaks_too else base).groupBy(*part).agg(*tot_fields)
 
     # Level 2: carry into each bucket from the key's earlier buckets.
     w2 = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
@@ -185,7 +196,7 @@ def ordered_scan(
     )
     carry = {}
     for name, a in need.items():
-        t = F.col(f"_t.t_{name}")
+        t = F.col(f"t_{name}")
         if a.kind == "sum":
             carry[f"_c_{name}"] = F.coalesce(F.sum(t).over(w2), F.lit(0))
         elif a.kind == "max":
@@ -198,7 +209,7 @@ def ordered_scan(
     peaks = {}
     for name, a in need.items():
         if a.kind == "maxsum":
-            peaks[f"_g_{name}"] = F.col(f"_c_{name}") + F.col(f"_t.tm_{name}")
+            peaks[f"_g_{name}"] = F.col(f"_c_{name}") + F.col(f"tm_{name}")
     if peaks:
         summary = summary.withColumns(peaks)
         summary = summary.withColumns(
@@ -207,7 +218,7 @@ def ordered_scan(
     tot_cols = {}
     for t in totals:
         name = "_tot_" + t.name
-        tc = F.col(f"_t.t_{name}")
+        tc = F.col(f"t_{name}")
         if t.kind == "sum":
             tot_cols[t.name] = F.sum(tc).over(w_all)
         elif t.kind == "max":

@@ -11,7 +11,7 @@ import random
 from pyspark.sql import functions as F
 
 from eventfold.operators.lookup import State, lookup_asof
-from eventfold.operators.scan import WIDTH_CONF
+from eventfold.operators.scan import WIDTH_CONF, Running, ordered_scan
 
 
 def _rows(n: int):
@@ -49,3 +49,14 @@ def test_hot_key_lookup_is_exact_and_split(spark):
     assert got == _brute_force(events, states)
     hot = sum(1 for k, _, _ in events if k == "hot") + sum(1 for s in states if s[0] == "hot")
     assert hot > 800
+
+
+def test_scans_that_follow_one_another_read_their_input_once(spark):
+    events, states = _rows(400)
+    rows = spark.createDataFrame(events + [s[:3] for s in states], "key string, seq long, sub long")
+    total = lambda name: Running(name, "sum", F.col("seq"))
+    once = ordered_scan(rows, ["key"], ["seq"], [total("a")], width=50.0)
+    thrice = ordered_scan(ordered_scan(once, ["key"], ["seq"], [total("b")], width=50.0), ["key"], ["seq"], [total("c")], width=50.0)
+    scans = lambda df: df._jdf.queryExecution().sparkPlan().toString().count("FileScan")
+    assert scans(thrice) == scans(once) == 2
+    assert thrice.filter("a = b and b = c").count() == 400
