@@ -25,9 +25,12 @@ from eventfold.llm.textarrays import SpanCache, SpanHasher, byte_slices, gather_
 from eventfold.session import ship_package
 
 UNDETERMINED = "und"
-#: Longer runs of letters are scored in parts of this many bytes.
+#: Pieces of more bytes are not used; longer words are first parted where no piece lies across.
 LONGEST = 32
+#: Positions of a very long word that are weighed at once.
+POSITIONS = 1024
 _START = np.uint64(0x5851F42D4C957F2D)  # sets pieces that begin a word apart from inner ones
+_INNER = np.uint64(0x2545F4914F6CDD1D)  # marks parts of a word that don't begin it
 _MARK = "▁"
 
 _letters = np.zeros(256, bool)
@@ -62,11 +65,14 @@ class Pieces:
 
 
 class Lattice:
-    """Every piece that matches somewhere in a batch of words, ordered by where it ends."""
+    """Every piece that matches somewhere in a batch of words, ordered by where it ends.
 
-    def __init__(self, pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    ``marks`` says of each word whether it begins one (``_START``) or goes on (``_INNER``).
+    """
+
+    def __init__(self, pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, marks: np.ndarray):
         self.order = np.argsort(starts - ends, kind="stable")  # longest word first
-        starts, ends = starts[self.order], ends[self.order]
+        starts, ends, marks = starts[self.order], ends[self.order], marks[self.order]
         self.length = ends - starts
         self.reach = int(self.length.max(initial=0))
         span, self.edges = SpanHasher(data), []
@@ -77,7 +83,7 @@ class Lattice:
                 words, ids = pieces.find(hashes)
                 self.edges.append((end, size, words, ids))
                 if size == end:
-                    self.edges.append((end, size, *pieces.find(hashes ^ _START)))
+                    self.edges.append((end, size, *pieces.find(hashes ^ marks[:n])))
             self.edges.append((end, 1, np.arange(n), np.full(n, pieces.size)))
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
@@ -107,15 +113,59 @@ class Lattice:
         return counts
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of letters, those over the longest size cut into parts."""
+def _words(pieces: Pieces, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and mark of each run of letters.
+
+    A long run is parted wherever no piece of the vocabulary lies across, as between most
+    characters of scripts without spaces.  The sum over its segmentations is then the product
+    of the sums of its parts, so nothing changes but the work.
+    """
     starts, ends = runs(_letters[data], offsets)
-    parts = -((starts - ends) // LONGEST)
-    if (parts > 1).any():
-        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(starts, parts) + part * LONGEST
-        ends = np.minimum(starts + LONGEST, np.repeat(ends, parts))
-    return starts, ends
+    long = np.flatnonzero(ends - starts > LONGEST)
+    if not len(long):
+        return starts, ends, np.full(len(starts), _START)
+    joined, first, last = _cut(data, starts[long], ends[long])
+    span, place, stop = SpanHasher(joined), np.arange(len(joined)), np.repeat(last, last - first)
+    across = np.zeros(len(joined) + 1, np.int64)
+    for size in range(2, pieces.longest + 1):
+        at = place[place + size <= stop]
+        begins = first[first + size <= last]
+        found = np.r_[at[pieces.find(span(at, at + size))[0]], begins[pieces.find(span(begins, begins + size) ^ _START)[0]]]
+        across += np.bincount(found + 1, minlength=len(across)) - np.bincount(found + size, minlength=len(across))
+    free = np.cumsum(across)[:-1] == 0
+    free[first] = False
+    cuts = np.flatnonzero(free)
+    cuts += (starts[long] - first)[np.searchsorted(first, cuts, "right") - 1]
+    begin = np.r_[starts, cuts]
+    order = np.argsort(begin, kind="stable")
+    end = np.sort(np.r_[ends, cuts])  # every cut ends one part and begins the next
+    return begin[order], end, np.r_[np.full(len(starts), _START), np.full(len(cuts), _INNER)][order]
+
+
+def long_likelihood(pieces: Pieces, word: np.ndarray, mark: np.uint64, chance: np.ndarray) -> np.ndarray:
+    """Log probability of one word of any length: the forward pass with only the last positions held."""
+    reach, span, total = pieces.longest, SpanHasher(word), np.zeros(chance.shape[1])
+    held = np.zeros((reach + POSITIONS, chance.shape[1]))
+    held[reach - 1] = 1
+    for first in range(0, len(word), POSITIONS):
+        ends = np.arange(first + 1, min(first + POSITIONS, len(word)) + 1)
+        weight = np.zeros((len(ends), reach, chance.shape[1]))
+        weight[:, -1] = chance[-1]
+        for size in range(1, min(reach, len(word)) + 1):
+            inside = np.flatnonzero(ends >= size)
+            at, ids = pieces.find(span(ends[inside] - size, ends[inside]))
+            weight[inside[at], -size] += chance[ids]
+            if first == 0:
+                for i in pieces.find(span(np.array([0]), np.array([size])) ^ mark)[1]:
+                    weight[size - 1, -size] += chance[i]
+        for k in range(len(ends)):
+            now = (held[k : k + reach] * weight[k]).sum(axis=0)
+            held[k + reach] = now
+            if k % 16 == 15 or k == len(ends) - 1:  # keep the numbers in range
+                held[k + 1 : k + reach + 1] /= now
+                total += np.log(now)
+        held[:reach] = held[len(ends) : len(ends) + reach].copy()
+    return total
 
 
 @cache
@@ -139,9 +189,10 @@ def learn_languages(
     """Learn piece probabilities from a bounded sample of labelled texts.
 
     About ``per_language`` texts of each language are taken by a hash of the text, so copies
-    and storage order don't matter; texts of over ``text_bytes`` bytes are left to the others
-    unless a language has none else.  Rows with a null text or language are not used.  The
-    model's size follows the vocabulary and the number of languages only.
+    and storage order don't matter.  Texts of over ``text_bytes`` bytes fill up what shorter
+    ones leave free, each with its first ``text_bytes`` characters.  Rows with a null text or
+    language are not used.  The model's size follows the vocabulary and the number of
+    languages only.
     """
     spark = labelled.sparkSession
     ship_package(spark)
@@ -150,23 +201,30 @@ def learn_languages(
     found = rows.groupBy("lang").agg(F.count_if(short).alias("n"), F.count_if(~short).alias("n_long")).collect()
     if not found:
         return LanguageModel(vocabulary, (), np.zeros((0, 0)), "")
-    share = F.create_map(*(F.lit(x) for r in found for x in (r.lang, int(min(1, per_language / (r.n or r.n_long)) * (1 << 30)))))
-    only_long = [r.lang for r in found if not r.n]
-    sample = rows.filter((short | F.col("lang").isin(only_long)) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= share[F.col("lang")]))
+
+    def share(wanted: dict[str, float]) -> Column:
+        return F.create_map(*(F.lit(x) for lang, part in wanted.items() for x in (lang, int(min(1, part) * (1 << 30)))))[F.col("lang")]
+
+    of_short = share({r.lang: per_language / max(r.n, 1) for r in found})
+    of_long = share({r.lang: max(per_language - r.n, 0) / max(r.n_long, 1) for r in found})
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.when(short, of_short).otherwise(of_long))
+    sample = sample.select(F.substring("text", 1, text_bytes).alias("text"), "lang")
 
     def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         pieces = _pieces(vocabulary)
         data = " ".join(group["text"]).lower().encode()
         data = np.frombuffer(data, np.uint8)
-        starts, ends = _words(data, np.array([0, len(data)]))
-        _, first, n = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_counts=True)
+        starts, ends, marks = _words(pieces, data, np.array([0, len(data)]))
+        usual = ends - starts <= LONGEST
+        starts, ends, marks = starts[usual], ends[usual], marks[usual]
+        _, first, n = np.unique(SpanHasher(data)(starts, ends) ^ marks, return_index=True, return_counts=True)
         chance, blocks = np.full(pieces.size + 1, 1 / (pieces.size + 1)), range(0, len(first), 20000)
         chance[-1] /= 256
         for _ in range(passes):
             counts = np.full(len(chance), 0.01)
             for b in blocks:
                 at = first[b : b + 20000]
-                counts += Lattice(pieces, *_cut(data, starts[at], ends[at])).expected(chance, n[b : b + 20000].astype(float))
+                counts += Lattice(pieces, *_cut(data, starts[at], ends[at]), marks[at]).expected(chance, n[b : b + 20000].astype(float))
             chance = counts / counts.sum()
             chance[-1] = max(chance[-1], 1e-4) / 256  # one id for all bytes: each has its share
         return pd.DataFrame({"lang": [key[0]], "chance": [chance.astype(np.float64)]})
@@ -196,16 +254,21 @@ def score_texts(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.n
     if not model.languages:
         return best, score
     for row, data, offsets in byte_slices(pc.utf8_lower(texts)):
-        starts, ends = _words(data, offsets)
+        starts, ends, marks = _words(pieces, data, offsets)
         if not len(starts):
             continue
-        hashes, first, inverse = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_inverse=True)
+        hashes, first, inverse = np.unique(SpanHasher(data)(starts, ends) ^ marks, return_index=True, return_inverse=True)
 
-        def work_out(missing: np.ndarray, data=data, starts=starts, ends=ends, first=first) -> np.ndarray:
+        def work_out(missing: np.ndarray, data=data, starts=starts, ends=ends, marks=marks, first=first) -> np.ndarray:
             out = np.empty((len(missing), len(model.languages)))
-            for b in range(0, len(missing), 20000):
-                at = first[missing[b : b + 20000]]
-                out[b : b + 20000] = Lattice(pieces, *_cut(data, starts[at], ends[at])).likelihood(model.chance)
+            long = ends[first[missing]] - starts[first[missing]] > LONGEST
+            for k in np.flatnonzero(long):
+                at = first[missing[k]]
+                out[k] = long_likelihood(pieces, data[starts[at] : ends[at]], marks[at], model.chance)
+            usual = np.flatnonzero(~long)
+            for b in range(0, len(usual), 20000):
+                at = first[missing[usual[b : b + 20000]]]
+                out[usual[b : b + 20000]] = Lattice(pieces, *_cut(data, starts[at], ends[at]), marks[at]).likelihood(model.chance)
             return out
 
         total = sums_by_text(known.fill(hashes, work_out)[inverse], starts, offsets)

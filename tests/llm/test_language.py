@@ -41,7 +41,7 @@ def test_forward_pass_sums_all_segmentations(vocabulary):
     word = b"nation"
     data = np.frombuffer(word, np.uint8)
     chance = np.random.default_rng(0).random((pieces.size + 1, 2)) / 100
-    lattice = language.Lattice(pieces, data, np.array([0]), np.array([len(word)]))
+    lattice = language.Lattice(pieces, data, np.array([0]), np.array([len(word)]), np.array([language._START]))
 
     def total(start: int) -> np.ndarray:
         if start == len(word):
@@ -59,7 +59,43 @@ def test_forward_pass_sums_all_segmentations(vocabulary):
     assert np.allclose(np.exp(lattice.likelihood(chance)[0]), total(0))
 
 
-def test_long_runs_of_letters_are_scored_in_parts(vocabulary):
+def _whole_word(pieces, chance: np.ndarray, word: bytes) -> np.ndarray:
+    """Log of the plain forward sum over a whole word, with numbers of any size."""
+    prefix = [np.zeros(chance.shape[1])]
+    for end in range(1, len(word) + 1):
+        ways = [prefix[end - 1] + np.log(chance[-1])]
+        for start in range(max(0, end - pieces.longest), end):
+            span = language.hash_strings([word[start:end]])
+            for h in [span, span ^ language._START] if start == 0 else [span]:
+                ways += [prefix[start] + np.log(chance[i]) for i in pieces.find(h)[1]]
+        prefix.append(np.logaddexp.reduce(ways))
+    return prefix[-1]
+
+
+def test_long_words_equal_a_forward_pass_over_the_whole(vocabulary):
+    # made up for the test: a compound, one letter repeated, and scripts without spaces
+    texts = ["donaudampfschifffahrtsgesellschaft" * 6, "x" * 200, "中文字符没有空格" * 12, "ภาษาไทยไม่มีช่องว่าง" * 5, "é" * 41 + "nation"]
+    pieces = language._pieces(vocabulary)
+    chance = np.random.default_rng(3).random((pieces.size + 1, 2)) / 1000
+    model = language.LanguageModel(vocabulary, ("a", "b"), chance, "random")
+    best, score = language.score_texts(pa.array(texts), model)
+    for text, b, s in zip(texts, best, score, strict=True):
+        total = _whole_word(pieces, chance, text.encode())
+        assert b == total.argmax() and np.isclose(s, 1 / np.exp(total - total.max()).sum())
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert np.allclose(language.long_likelihood(pieces, data, language._START, chance), total)
+
+
+def test_very_long_words_and_null(vocabulary):
     model = language.LanguageModel(vocabulary, ("a", "b"), np.full((language._pieces(vocabulary).size + 1, 2), 1e-5), "flat")
     best, score = language.score_texts(pa.array(["x" * 100_000, None]), model)
     assert best.tolist() == [0, -1] and score.tolist() == [0.5, 0]
+
+
+def test_long_texts_fill_up_the_sample(spark, vocabulary):
+    rng = random.Random(4)
+    text = lambda lang, n: " ".join(rng.choices(WORDS[lang], k=n))
+    rows = [(0, "of the", "en", None, 0), (1, "the der", "de", None, 0)] + [(2 + i, text(lang, 300), lang, None, 0) for i in range(20) for lang in ("en", "de")]
+    model = language.learn_languages(spark.createDataFrame(rows, SCHEMA), vocabulary, text_bytes=500)
+    best, score = language.score_texts(pa.array([text("en", 9), text("de", 9)]), model)
+    assert [model.languages[b] for b in best] == ["en", "de"] and score.min() > 0.9
