@@ -28,14 +28,17 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 #: Short notices that are searched with errors, with their labels.
 NOTICES = {
     "licensed under the gnu general public license": "gpl",
+    "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "licensed under the apache license version 2 0": "apache",
+    "under the apache license": "apache",
     "released under the mit license": "mit",
+    "under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "released under the bsd license": "bsd",
-    "subject to the terms of the mozilla public license": "mpl",
+    "under the bsd license": "bsd",
+    "mozilla public license": "mpl",
     "creative commons attribution": "cc-by",
     "licensed under cc by nc": "cc-by-nc",
     "licensed under cc by sa": "cc-by-sa",
@@ -82,9 +85,9 @@ def _search() -> tuple[ahocorasick.Automaton, list[Notice]]:
 
 
 def _closest(hits: set[tuple]) -> list[tuple]:
-    """Of notices found at overlapping words, the one with the fewest errors, in text order."""
+    """Of notices found at overlapping words, the one with most words, then fewest errors, in text order."""
     kept: list[tuple] = []
-    for hit in sorted(hits, key=lambda h: (h[3], -h[2], h[1], h[0])):
+    for hit in sorted(hits, key=lambda h: (-h[2], h[3], h[1], h[0])):
         if all(hit[1] >= k[1] + k[2] or k[1] >= hit[1] + hit[2] for k in kept):
             kept.append(hit)
     return sorted(kept, key=lambda h: h[1])

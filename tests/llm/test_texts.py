@@ -28,6 +28,15 @@ def test_notices_with_errors_and_exact_phrases(odd_docs, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_notices_with_other_lead_ins_and_spellings():
+    # made up for the test: common wordings, then words that only look alike
+    wordings = {"licensed under the bsd license": "bsd", "licensed under the mozilla public license": "mpl", "licensed under the mit licence": "mit",
+                "under the terms of the gnu general public licence": "gpl", "available under the Apache Licence": "apache",
+                "under the GNU Lesser General Public Licence": "lgpl", "under the new licence": None, "the general public licensed it": None}
+    got = licenses.scan(pa.array(list(wordings))).to_pylist()
+    assert [r["notices"][0]["label"] if r["notices"] else None for r in got] == list(wordings.values())
+
+
 def _figures(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -79,6 +88,15 @@ def test_windows_with_close_hashes_stay_apart_in_long_texts(spark):
     assert [r.n for r in got] == [0, 10]
 
 
+def test_kept_documents_are_those_of_the_verdicts(spark, odd_docs, no_docs):
+    # made up for the test: a text that only repeats itself
+    docs = odd_docs.unionByName(spark.createDataFrame([(99, "one two three four five " * 9)], "doc_id long, text string"), allowMissingColumns=True)
+    kept = quality.kept_documents(docs)
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.n_words for r in kept.collect()} == {r.doc_id: "clash" for r in quality.quality_verdicts(docs).filter("kept").collect()}
+    assert quality.kept_documents(no_docs).count() == 0
+
+
 def test_the_order_of_rules_does_not_change_the_verdict(odd_docs):
     docs, seen = odd_docs.select("doc_id", "text"), set()
     for order in (list(quality.RULES), list(quality.RULES)[::-1]):
