@@ -24,17 +24,20 @@ def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     have no letter or fit several languages alike go.
     """
     model = language.learn_languages(docs.filter(~queries.held_out()), queries.vocabulary())
-    found = docs.withColumn("_found", language.language_of(spark, "text", model))
-    return found.filter((F.col("_found.lang_pred") != language.UNDETERMINED) & (F.col("_found.score") >= LEAST_CERTAIN)).drop("_found")
+    found = docs.select(F.struct("*").alias("doc"), language.language_of(spark, "text", model).alias("found"))
+    return found.filter((F.col("found.lang_pred") != language.UNDETERMINED) & (F.col("found.score") >= LEAST_CERTAIN)).select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that no quality rule rejects."""
-    return quality.quality_verdicts(docs).filter("kept").select(docs.columns)
+    return quality.kept_documents(docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is identical but for white space."""
+    """Keep one document of each group that is identical but for white space.
+
+    Documents are told apart by their id: rows without one go, and of rows under one id one stays.
+    """
     found = exact_duplicates.exact_duplicates(docs).filter("kept").select("doc_id")
     return docs.join(found.distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
