@@ -86,12 +86,6 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "repeated_lines": mostly_repeated_lines,
 }
 
-#: With these, texts that are too short or repeat themselves are rejected by rules like any other.
-ALL_RULES = RULES | {
-    "too_short": lambda t: F.size(words_of(t)) < LEAST_WORDS,
-    "repetitive": lambda t: let(words_of(t), lambda w: 100 * words_in_repeats(w) > MOST_REPEATED * F.size(w)),
-}
-
 
 def ordered_rules(docs: DataFrame, rules: dict[str, Callable[[Column], Column]] = RULES, text_col: str = "text", sample: int = 2000) -> list[str]:
     """Rule names by rejected share per second, both measured on about ``sample`` rows."""
@@ -141,13 +135,3 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", order: list[str] |
     rows = rows.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
     rows = rows.withColumn("rejected_by", F.when(F.col("base_failed"), "base").otherwise(rejected_by(text, order)))
     return rows.withColumn("kept", F.col("rejected_by").isNull())
-
-
-def kept_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, unchanged.
-
-    The verdict is that of ``quality_verdicts``, but all rules stand in the cascade, so costly
-    figures are worked out only for texts that cheaper rules let pass.
-    """
-    order = ordered_rules(docs, ALL_RULES, text_col)
-    return docs.filter(rejected_by(F.coalesce(F.col(text_col), F.lit("")), order, ALL_RULES).isNull())

@@ -88,15 +88,6 @@ def test_windows_with_close_hashes_stay_apart_in_long_texts(spark):
     assert [r.n for r in got] == [0, 10]
 
 
-def test_kept_documents_are_those_of_the_verdicts(spark, odd_docs, no_docs):
-    # made up for the test: a text that only repeats itself
-    docs = odd_docs.unionByName(spark.createDataFrame([(99, "one two three four five " * 9)], "doc_id long, text string"), allowMissingColumns=True)
-    kept = quality.kept_documents(docs)
-    assert kept.columns == docs.columns
-    assert {r.doc_id: r.n_words for r in kept.collect()} == {r.doc_id: "clash" for r in quality.quality_verdicts(docs).filter("kept").collect()}
-    assert quality.kept_documents(no_docs).count() == 0
-
-
 def test_the_order_of_rules_does_not_change_the_verdict(odd_docs):
     docs, seen = odd_docs.select("doc_id", "text"), set()
     for order in (list(quality.RULES), list(quality.RULES)[::-1]):
