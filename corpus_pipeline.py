@@ -30,7 +30,8 @@ def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that no quality rule rejects."""
-    return quality.kept_documents(docs)
+    judged = quality.quality_verdicts(docs.select("text", F.struct("*").alias("doc")))
+    return judged.filter("kept").select("doc.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
