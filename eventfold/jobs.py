@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from eventfold.operators.scan import WIDTH_CONF, bucket_width, set_bucket_width
 from eventfold.plans import (
-    admin, feed, heartbeats as beats, moves, presses, publish, purge, quality, rebuild, reports, restore, routing,
-    snapshots, tables, ticks,
+    admin, delivery, feed, heartbeats as beats, imports, moves, presses, publish, purge, quality, rebuild, repairs, reports,
+    restore, routing, snapshots, tables, ticks,
 )
 from eventfold.sources import raw
 from eventfold.sources.logs import read_table, write_log
@@ -446,6 +446,25 @@ def restore_games(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, restore.restore_games(records), "restore_games")
 
 
+def import_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """A topic backup as typed logs in one order, each written as a table of its own."""
+    (records,) = _logs(spark, folder, "raw_records")
+    _written(spark, raw.quarantine_payloads(records, topics=list(imports.TOPIC_LOGS)), "quarantine")
+    return _written(spark, imports.import_topics(records), "imported_logs", imports.write_imported_logs)
+
+
+def repair_presses(spark: SparkSession, folder: str) -> DataFrame:
+    """Garbled presses repaired and written as an input log to send again; the rest as dead letters."""
+    logs = _scanned(spark, folder, "input_log", "status_log", "direction_log")
+    return _written(spark, repairs.repair_presses(*logs), "repaired_presses", repairs.write_repairs)
+
+
+def tick_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks due and delivered, and the longest silence, in every stretch in which a game ran."""
+    statuses, tick_log = _scanned(spark, folder, "status_log", "tick_log")
+    return delivery.tick_delivery(statuses, tick_log)
+
+
 def purge_deleted_games(spark: SparkSession, folder: str) -> DataFrame:
     """Write the logs without the history of deleted games and count what went."""
     names = quality.LOG_NAMES

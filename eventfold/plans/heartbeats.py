@@ -34,7 +34,7 @@ def running_intervals(statuses: DataFrame, until: dt.datetime | int) -> DataFram
     Distinct rows other than INITIALIZING (deletes included) are taken per key in
     (seq, sub) order; each STARTED or RUNNING row runs from its ts to the ts of the
     key's next such row, or to ``until`` (a datetime or epoch microseconds) for the
-    last.
+    last.  ``seq`` and ``sub`` name the opening row.
     """
     rows = statuses.filter(F.col("status").isNull() | (F.col("status") != "INITIALIZING")).distinct()
     neg = rows.withColumns(
@@ -50,7 +50,7 @@ def running_intervals(statuses: DataFrame, until: dt.datetime | int) -> DataFram
     if isinstance(until, int):
         until_col = F.timestamp_micros(F.lit(until))
     return nxt.filter(F.col("status").isin("STARTED", "RUNNING")).select(
-        "key", F.col("ts").alias("start"), F.coalesce(F.col("_next_ts"), until_col).alias("end")
+        "key", "seq", "sub", F.col("ts").alias("start"), F.coalesce(F.col("_next_ts"), until_col).alias("end")
     )
 
 
