@@ -148,60 +148,42 @@ def rebuild_lifecycle(inputs: DataFrame, statuses: DataFrame) -> DataFrame:
     return rebuilt.unionByName(ends.select("key", "seq", "sub", "ts", "status", F.lit("end").alias("origin")))
 
 
-def _kept_moves(inputs: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Movement presses made while RUNNING, at or after the key's first seed."""
-    moves = inputs.filter(is_move_key("value")).select("key", "seq", "sub", "ts", "value").distinct()
-    seeds = statuses.filter(F.col("status") == "INITIALIZING").select("key", "seq", "sub")
-    state = statuses.select("key", "seq", "sub", F.struct("status").alias("_st"))
-    rows = (
-        seeds.withColumn("_side", F.lit(0))
-        .unionByName(moves.withColumn("_side", F.lit(1)), allowMissingColumns=True)
-        .unionByName(state.withColumn("_side", F.lit(2)), allowMissingColumns=True)
-    )
-    scanned = ordered_scan(
-        rows, ["key"], ["seq", "sub", "_side", "ts", "value", "_st"],
-        [
-            Running("_seeds", "sum", F.when(F.col("_side") == 0, 1).otherwise(0)),
-            Running("_status", "last", F.col("_st")),
-        ],
-    )
-    return scanned.filter(
-        (F.col("_side") == 1) & (F.col("_seeds") > 0) & (F.col("_status.status") == "RUNNING")
-    ).select("key", "seq", "sub", "ts", "value")
-
-
 def rebuild_directions(inputs: DataFrame, statuses: DataFrame) -> DataFrame:
     """Each game's direction history from its movement presses.
 
-    A seed (INITIALIZING) sets NORTH; a kept move is accepted unless it reverses the
-    current direction, and then becomes current.  Rows form runs that start at a
-    seed or where the axis (north-south or east-west) changes; a change of axis is
-    always accepted and a move on the same axis never changes the direction, so the
-    direction after any row is the first direction of its run, and a move is accepted
-    exactly when it equals it.  Two scans after filtering: the previous row's axis,
-    then the direction that opened the run.
+    Moves count when made while RUNNING, at or after the key's first seed.  A seed
+    (INITIALIZING) sets NORTH; a move is accepted unless it reverses the current
+    direction, and then becomes current.  Rows form runs that start at a seed or where the
+    axis (north-south or east-west) changes; a change of axis is always accepted and a move
+    on the same axis never changes the direction, so the direction after any row is the
+    first direction of its run, and a move is accepted exactly when it equals it.
+
+    Rows that don't count stay in place without a direction until the end.  All scans then
+    have the same rows in the same order and share one shuffle and one sort.
     """
-    seeds = statuses.filter(F.col("status") == "INITIALIZING").select("key", "seq", "sub", "ts").distinct()
-    kept = _kept_moves(inputs, statuses)
-    rows = seeds.select(
-        "key", "seq", "sub", "ts", F.lit("seed").alias("source"), F.lit("NORTH").alias("_intended"), F.lit(0).alias("_side")
-    ).unionByName(
-        kept.select(
-            "key", "seq", "sub", "ts", F.lit("move").alias("source"), intended_direction("value").alias("_intended"),
-            F.lit(1).alias("_side"),
-        )
+    rows = (
+        statuses.filter(F.col("status") == "INITIALIZING").select("key", "seq", "sub", "ts", F.lit(0).alias("_side"))
+        .unionByName(inputs.filter(is_move_key("value")).select("key", "seq", "sub", "ts", "value", F.lit(1).alias("_side")), allowMissingColumns=True)
+        .unionByName(statuses.select("key", "seq", "sub", F.struct("status").alias("_st"), F.lit(2).alias("_side")), allowMissingColumns=True)
+    )
+    order = ["seq", "sub", "_side", "ts", "value", "_st"]
+    is_seed = F.col("_side") == 0
+    state = ordered_scan(
+        rows, ["key"], order,
+        [Running("_seeds", "sum", F.when(is_seed, 1).otherwise(0)), Running("_status", "last", F.col("_st"))],
+        dedupe=True,
     )
-    order = ["seq", "sub", "_side", "ts", "_intended"]
-    prev = ordered_scan(rows, ["key"], order, [Running("_prev_axis", "last", axis_of("_intended"), inclusive=False)])
-    starts = F.col("_side").eqNullSafe(0) | F.col("_prev_axis").isNull() | (axis_of("_intended") != F.col("_prev_axis"))
-    runs = ordered_scan(
-        prev.withColumn("_start", starts), ["key"], order,
-        [Running("direction", "last", F.when(F.col("_start"), F.col("_intended")))],
+    counts = (F.col("_side") == 1) & (F.col("_seeds") > 0) & (F.col("_status.status") == "RUNNING")
+    intended = F.when(is_seed, F.lit("NORTH")).when(counts, intended_direction("value"))
+    prev = ordered_scan(
+        state.withColumn("_intended", intended), ["key"], order,
+        [Running("_prev_axis", "last", axis_of("_intended"), inclusive=False)],
     )
-    return runs.select(
-        "key", "seq", "sub", "ts", "source",
-        ((F.col("source") == "seed") | (F.col("_intended") == F.col("direction"))).alias("accepted"),
-        "direction",
+    starts = is_seed | F.col("_prev_axis").isNull() | (axis_of("_intended") != F.col("_prev_axis"))
+    runs = ordered_scan(prev, ["key"], order, [Running("direction", "last", F.when(starts, F.col("_intended")))])
+    return runs.filter(F.col("_intended").isNotNull()).select(
+        "key", "seq", "sub", "ts", F.when(is_seed, F.lit("seed")).otherwise(F.lit("move")).alias("source"),
+        (is_seed | (F.col("_intended") == F.col("direction"))).alias("accepted"), "direction",
     )
 
 

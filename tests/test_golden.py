@@ -144,6 +144,26 @@ def test_paths_end_at_first_conflict(spark, direction, step, cell):
     assert not any(r.conflict for r in rows[:-1])
 
 
+def test_entry_drift_names_each_disagreement(spark):
+    """The second tick was recorded with a wrong head and no tail; one entry has no cause."""
+    statuses, seeds, directions = _seeded(spark)
+    steps = [("g", 2, 0, 10, 5, True, "SNAKE"), ("g", 2, 1, 10, 2, False, "SNAKE"), ("g", 3, 0, 9, 5, True, "SNAKE"), ("g", 4, 0, 5, 5, True, "SNAKE")]
+    entries = seeds.unionByName(log(spark, "entry_log", steps))
+    got = rebuild.entry_drift(entries, log(spark, "tick_log", [("g", 2, 0), ("g", 3, 0)]), directions, statuses).collect()
+    assert {(r.seq, r.sub, r.drift) for r in got} == {(3, 0, "different"), (3, 1, "missing"), (4, 0, "unexplained")}
+    cells = {r.seq: (r.recorded_x, r.recorded_y, r.rebuilt_x, r.rebuilt_y) for r in got if r.sub == 0}
+    assert cells == {3: (9, 5, 10, 6), 4: (5, 5, None, None)}
+
+
+def test_paths_from_heartbeats_turn_at_the_instant_of_a_direction(spark):
+    statuses = log(spark, "status_log", [("g", 1, 0, "INITIALIZING"), ("g", 1, 1, "RUNNING"), ("g", 3, 0, "ENDED")])
+    directions = log(spark, "direction_log", [("g", 1, 0, "NORTH"), ("g", 2, 0, "EAST")])
+    got = rebuild.paths_from_heartbeats(statuses, directions).orderBy("step").collect()
+    assert [(r.session, r.step, r.x, r.y, r.conflict) for r in got] == [
+        (1, 1, 10, 5, False), (1, 2, 10, 6, False), (1, 3, 11, 6, False), (1, 4, 12, 6, False)
+    ]
+
+
 def test_active_games_after_each_status(spark):
     history = ["RUNNING", "INITIALIZING", "PAUSED", "STARTED", "ENDED"]
     expect = [True, True, False, True, None]

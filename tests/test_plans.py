@@ -72,3 +72,13 @@ def test_lookup_of_several_tables_is_one_shuffle(spark, logs):
         spark.conf.unset("eventfold.scan.bucketWidth")
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("Window [") == 1
+
+
+def test_direction_rebuild_shuffles_once(spark, logs):
+    spark.conf.set("eventfold.scan.bucketWidth", "inf")
+    try:
+        plan = _plan(rebuild.rebuild_directions(logs["input_log"], logs["status_log"]))
+    finally:
+        spark.conf.unset("eventfold.scan.bucketWidth")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Sort [") == 1
