@@ -14,8 +14,8 @@ from eventfold.sources.logs import table_path, write_log
 
 #: The characters with the Unicode property White_Space.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003"
+    "\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
