@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.operators.scan import WIDTH_CONF, bucket_width, set_bucket_width
+from eventfold.operators.scan import bucket_width, large_keys, use_buckets
 from eventfold.plans import (
     admin, delivery, feed, heartbeats as beats, imports, moves, presses, publish, purge, quality, rebuild, repairs, reports,
     restore, routing, snapshots, tables, ticks,
@@ -27,7 +27,7 @@ def _logs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
 
-_WIDTHS: dict[tuple[str, tuple[str, ...]], float] = {}
+_WIDTHS: dict[tuple[str, tuple[str, ...]], tuple[float, list[str]]] = {}
 
 
 def _scanned(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -39,8 +39,8 @@ def _scanned(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     logs = _logs(spark, folder, *names)
     key = (folder, tuple(sorted(names)))
     if key not in _WIDTHS:
-        _WIDTHS[key] = set_bucket_width(logs)
-    spark.conf.set(WIDTH_CONF, repr(_WIDTHS[key]))
+        _WIDTHS[key] = large_keys(logs)
+    use_buckets(spark, *_WIDTHS[key])
     return logs
 
 

@@ -10,10 +10,11 @@ each key's order range into buckets and runs in two levels:
    into every bucket, which an equi-join on ``(key, bucket)`` adds to the rows.
 
 Buckets are ranges of the first order column, so rows with equal order share a bucket
-and bucket order agrees with row order.  The bucket width is derived
-from the data (min, max and count of the first order column, measured once per job
-by ``set_bucket_width``) so that a bucket holds about ``rows_per_bucket`` rows of all
-keys together, whatever the scale.
+and bucket order agrees with row order.
+
+Only keys with more than ``rows_per_bucket`` rows need this.  ``set_bucket_width`` finds
+them once per job, with a bucket width that gives each bucket about ``rows_per_bucket`` of
+their rows, and ``by_key_size`` runs all other keys as plain windows, whatever the scale.
 
 Supported running aggregates (``Running.kind``):
 
@@ -28,16 +29,18 @@ as a per-key total over all rows (``totals``).
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventfold.session import scratch_root
 
-DEFAULT_ROWS_PER_BUCKET = 8_000_000
+DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 _B = "_scan_bucket"
 
@@ -53,6 +56,7 @@ class Running:
 
 
 WIDTH_CONF = "eventfold.scan.bucketWidth"
+LARGE_KEYS_CONF = "eventfold.scan.largeKeys"
 
 
 def bucket_width(df: DataFrame, col: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> float:
@@ -71,18 +75,52 @@ def bucket_width(df: DataFrame, col: str = "seq", rows_per_bucket: int = DEFAULT
     return max(1.0, float(-(-span * rows_per_bucket // max(row["n"], 1))))
 
 
-def set_bucket_width(logs: list[DataFrame], col: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> float:
-    """Measure one width for a job over ``logs`` (their union) and keep it in the
-    session conf, so every scan of the job buckets alike without measuring again."""
-    union = logs[0].select(col)
-    for other in logs[1:]:
-        union = union.unionByName(other.select(col))
-    width = bucket_width(union, col, rows_per_bucket)
-    union.sparkSession.conf.set(WIDTH_CONF, repr(width))
-    return width
+def large_keys(logs: list[DataFrame], col: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[float, list[str]]:
+    """The values of ``key`` with more than ``rows_per_bucket`` rows in ``logs`` together,
+    and the bucket width for them: infinite when there are none.
+
+    At most one key in ``rows_per_bucket`` rows can be large, so the list stays short.
+    """
+    counts = [d.groupBy("key").agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(F.lit(1)).alias("n")) for d in logs]
+    union = counts[0]
+    for other in counts[1:]:
+        union = union.unionByName(other)
+    sizes = union.groupBy("key").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"))
+    large = sizes.filter((F.col("n") > rows_per_bucket) & F.col("key").isNotNull()).collect()
+    if not large:
+        return math.inf, []
+    span = float(max(r["hi"] for r in large) - min(r["lo"] for r in large)) + 1.0
+    return max(1.0, span * rows_per_bucket / sum(r["n"] for r in large)), sorted(r["key"] for r in large)
+
+
+def use_buckets(spark: SparkSession, width: float, keys: list[str]) -> None:
+    """Keep a bucket width, and the keys it is for, in the session conf; no keys stand for all."""
+    spark.conf.set(WIDTH_CONF, repr(width))
+    spark.conf.set(LARGE_KEYS_CONF, json.dumps(keys))
+
+
+def set_bucket_width(logs: list[DataFrame], col: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[float, list[str]]:
+    """Find the large keys of a job over ``logs`` and keep them and their bucket width in
+    the session conf, so every scan of the job buckets alike without measuring again."""
+    found = large_keys(logs, col, rows_per_bucket)
+    use_buckets(logs[0].sparkSession, *found)
+    return found
+
+
+def by_key_size(df: DataFrame, job: Callable[[DataFrame, float], DataFrame], width: float) -> DataFrame:
+    """``job(rows, width)`` over the rows of large keys, and with an infinite width over all others.
+
+    A job of several scans is split once this way, so that its plain windows can share a shuffle.
+    """
+    keys = json.loads(df.sparkSession.conf.get(LARGE_KEYS_CONF, None) or "[]")
+    if math.isinf(width) or not keys:
+        return job(df, width)
+    large = F.coalesce(F.col("key").isin(keys), F.lit(False))
+    return job(df.filter(~large), math.inf).unionByName(job(df.filter(large), width))
 
 
-def _resolve_width(df: DataFrame, col: str, rows_per_bucket: int) -> float:
+def session_width(df: DataFrame, col: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> float:
+    """The bucket width set for the job, else one measured on ``df``."""
     conf = df.sparkSession.conf.get(WIDTH_CONF, None)
     if conf:
         return float(conf)
@@ -119,7 +157,9 @@ def ordered_scan(
     assert isinstance(first, str), "the first order column must be a column name"
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     if width is None:
-        width = _resolve_width(df, first, rows_per_bucket)
+        width = session_width(df, first, rows_per_bucket)
+        scan = lambda rows, w: ordered_scan(rows, keys, order, aggs, totals, rows_per_bucket, w, dedupe)
+        return by_key_size(df, scan, width) if "key" in keys else scan(df, width)
 
     if math.isinf(width):
         if dedupe:

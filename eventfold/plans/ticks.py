@@ -2,22 +2,24 @@
 
 For each tick the job needs four pieces of state as they stood when it arrived: the
 head direction, the head cell (newest busy SNAKE entry), the tail cell (oldest cell of
-the snake's queue) and the target cell's newest entry.  The first three share the game
-key and are looked up in one scan; the fourth is keyed by (game, x, y) and is looked
-up in a second scan partitioned by cell.
+the snake's queue) and the target cell's newest entry.  Ticks and state rows are shuffled
+together once, by game.  A first scan carries direction, head and the queue's counts to
+each tick, a second finds the tail by its rank in the queue, and a third, by cell, the
+target cell's entry.
 """
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.game import step_dx, step_dy
-from eventfold.operators.lookup import State, lookup_asof
-from eventfold.operators.transforms import flat_map_values, rekey
-from eventfold.plans.tables import _QUEUE_FOLD, tail_history
+from eventfold.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, by_key_size, ordered_scan, session_width
+from eventfold.operators.transforms import flat_map_values
+from eventfold.plans.tables import _QUEUE_FOLD
 from eventfold.sources.logs import write_log
 
 _ORD = "CAST({t}.seq AS HUGEINT) * 4294967296 + {t}.sub"
@@ -60,53 +62,83 @@ FROM ({TICK_TARGET_CELLS_SQL}) WHERE cell_busy
 """
 
 
-def ticks_enriched(ticks: DataFrame, directions: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each distinct tick with direction, head and tail as of its arrival.
+_TICK, _DIRECTION, _ENTRY = 0, 1, 2
+#: At equal order a tick comes first, so that it doesn't see its own effects.
+_ORDER = ["seq", "sub", "_side", "ts", "x", "y", "busy", "kind", "direction"]
+_ENRICHED = ["key", "seq", "sub", "ts", "direction", "head_x", "head_y", "tail_x", "tail_y"]
 
-    Ticks lacking any of the three (no earlier row, a deleted direction, an empty
-    queue) drop, as an inner stream-table join drops them.
-    """
-    heads = entries.filter((F.col("kind") == "SNAKE") & F.col("busy"))
-    tails = tail_history(entries)
-    seen = lookup_asof(
-        ticks.select("key", "seq", "sub", "ts"),
-        ["key"],
+
+def _tagged(ticks: DataFrame, directions: DataFrame, entries: DataFrame) -> DataFrame:
+    """Ticks and the state rows they look up, in one frame."""
+    env = ["key", "seq", "sub", "ts"]
+    rows = ticks.select(*env, F.lit(_TICK).alias("_side"))
+    rows = rows.unionByName(directions.select(*env, "direction", F.lit(_DIRECTION).alias("_side")), allowMissingColumns=True)
+    return rows.unionByName(entries.select(*env, "x", "y", "busy", "kind", F.lit(_ENTRY).alias("_side")), allowMissingColumns=True)
+
+
+def _enriched(rows: DataFrame, width: float) -> DataFrame:
+    """Distinct entries, and the ticks that have a direction, a head and a tail, with these."""
+    tick, entry = F.col("_side") == _TICK, F.col("_side") == _ENTRY
+    snake = entry & F.coalesce(F.col("kind") == "SNAKE", F.lit(False))
+    add, cell = snake & F.col("busy"), F.struct("x", "y")
+    added, removed = F.when(add, 1).otherwise(0), F.when(snake & ~F.col("busy"), 1).otherwise(0)
+    seen = ordered_scan(
+        rows, ["key"], _ORDER,
         [
-            State("_dir", directions, {"direction": "direction"}),
-            State("_head", heads, {"x": "x", "y": "y"}),
-            State("_tail", tails, {"x": "tail_x", "y": "tail_y"}),
+            Running("_dir", "last", F.when(F.col("_side") == _DIRECTION, F.struct("direction"))),
+            Running("_head", "last", F.when(add, cell)),
+            Running("_adds", "sum", added),
+            Running("_removed", "sum", removed),
+            Running("_unmet", "maxsum", removed - added),
         ],
+        width=width, dedupe=True,
+    )
+    # removals from an empty queue take nothing, see operators.queue
+    popped = F.col("_removed") - F.greatest(F.lit(0), F.col("_unmet"))
+    known = F.col("_dir.direction").isNotNull() & F.col("_head").isNotNull() & (popped < F.col("_adds"))
+    # A tick stands behind the cell that is oldest in the queue; other rows only spread over the ranks.
+    ranked = seen.filter(entry | (tick & known)).withColumn("_rank", F.when(tick, popped + 1).otherwise(F.col("_adds")))
+    ranks = width if math.isinf(width) else float(DEFAULT_ROWS_PER_BUCKET // 8)
+    found = ordered_scan(
+        ranked, ["key"], ["_rank", F.when(add, 0).otherwise(1)], [Running("_tail", "last", F.when(add, cell))], width=ranks
     )
-    return seen.filter(
-        F.col("_dir.direction").isNotNull() & F.col("_head.x").isNotNull() & F.col("_tail.x").isNotNull()
-    ).select(
-        "key", "seq", "sub", "ts",
-        F.col("_dir.direction").alias("direction"),
+    return found.select(
+        "key", "seq", "sub", "ts", "_side", "x", "y", "busy", "kind", F.col("_dir.direction").alias("direction"),
         F.col("_head.x").alias("head_x"), F.col("_head.y").alias("head_y"),
         F.col("_tail.x").alias("tail_x"), F.col("_tail.y").alias("tail_y"),
     )
 
 
-def _with_target_cell(enriched: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the target cell and its newest entry before the tick (``_cell`` struct)."""
-    targeted = enriched.withColumns(
-        {
-            "target_x": F.col("head_x") + step_dx("direction"),
-            "target_y": F.col("head_y") + step_dy("direction"),
-        }
-    )
-    probe = rekey(targeted, x=F.col("target_x"), y=F.col("target_y"))
-    cells = State(
-        "_cell",
-        entries,
-        {"busy": "busy", "kind": "kind", "seq": "seq", "sub": "sub"},
-    )
-    return lookup_asof(probe, ["key", "x", "y"], [cells]).drop("x", "y")
+def ticks_enriched(ticks: DataFrame, directions: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each distinct tick with direction, head and tail as of its arrival.
+
+    Ticks lacking any of the three (no earlier row, a deleted direction, an empty
+    queue) drop, as an inner stream-table join drops them.
+    """
+    rows = _tagged(ticks, directions, entries.filter(F.col("kind") == "SNAKE"))
+    return by_key_size(rows, _enriched, session_width(rows)).filter(F.col("_side") == _TICK).select(*_ENRICHED)
+
+
+def _with_target_cell(ticks: DataFrame, directions: DataFrame, entries: DataFrame) -> DataFrame:
+    """Enriched ticks with the target cell and its newest entry before the tick (``_cell`` struct)."""
+    tick = F.col("_side") == _TICK
+
+    def look(rows: DataFrame, width: float) -> DataFrame:
+        aimed = _enriched(rows, width).withColumns({
+            "x": F.when(tick, F.col("head_x") + step_dx("direction")).otherwise(F.col("x")),
+            "y": F.when(tick, F.col("head_y") + step_dy("direction")).otherwise(F.col("y")),
+        })
+        newest = Running("_cell", "last", F.when(~tick, F.struct("busy", "kind", "seq", "sub")))
+        return ordered_scan(aimed, ["key", "x", "y"], _ORDER[:-1], [newest], width=width).filter(tick)
+
+    rows = _tagged(ticks, directions, entries)
+    looked = by_key_size(rows, look, session_width(rows))
+    return looked.select(*_ENRICHED, F.col("x").alias("target_x"), F.col("y").alias("target_y"), "_cell")
 
 
 def tick_target_cells(ticks: DataFrame, directions: DataFrame, entries: DataFrame) -> DataFrame:
     """Each enriched tick with its target cell's newest entry (nulls when unseen)."""
-    looked = _with_target_cell(ticks_enriched(ticks, directions, entries), entries)
+    looked = _with_target_cell(ticks, directions, entries)
     return looked.select(
         "key", "seq", "sub", "ts", "target_x", "target_y",
         F.col("_cell.busy").alias("cell_busy"), F.col("_cell.kind").alias("cell_kind"),
@@ -120,7 +152,7 @@ def evaluate_ticks(ticks: DataFrame, directions: DataFrame, entries: DataFrame)
     An unseen cell is free.  Conflict is tested before the tail is freed, so moving
     into the tail's cell ends the game.
     """
-    looked = _with_target_cell(ticks_enriched(ticks, directions, entries), entries)
+    looked = _with_target_cell(ticks, directions, entries)
     return looked.select(
         "key", "seq", "sub", "ts", "direction", "head_x", "head_y", "tail_x", "tail_y", "target_x", "target_y",
         F.when(F.coalesce(F.col("_cell.busy"), F.lit(False)), F.lit("ENDED")).otherwise(F.lit("moved")).alias("outcome"),
@@ -129,7 +161,7 @@ def evaluate_ticks(ticks: DataFrame, directions: DataFrame, entries: DataFrame)
 
 def conflict_report(ticks: DataFrame, directions: DataFrame, entries: DataFrame) -> DataFrame:
     """Every game end caused by a tick, with the cell hit and the entry occupying it."""
-    looked = _with_target_cell(ticks_enriched(ticks, directions, entries), entries)
+    looked = _with_target_cell(ticks, directions, entries)
     return looked.filter(F.coalesce(F.col("_cell.busy"), F.lit(False))).select(
         "key", "seq", "sub", "ts", "target_x", "target_y",
         F.col("_cell.kind").alias("hit_kind"), F.col("_cell.seq").alias("hit_seq"), F.col("_cell.sub").alias("hit_sub"),

@@ -82,3 +82,12 @@ def test_direction_rebuild_shuffles_once(spark, logs):
         spark.conf.unset("eventfold.scan.bucketWidth")
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("Sort [") == 1
+
+
+def test_tick_lookups_share_one_shuffle(spark, logs):
+    spark.conf.set("eventfold.scan.bucketWidth", "inf")
+    try:
+        plan = _plan(ticks.conflict_report(logs["tick_log"], logs["direction_log"], logs["entry_log"]))
+    finally:
+        spark.conf.unset("eventfold.scan.bucketWidth")
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -6,12 +6,14 @@ The rows are made up for the test.
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
 from eventfold.operators.lookup import State, lookup_asof
-from eventfold.operators.scan import WIDTH_CONF, Running, ordered_scan
+from eventfold.operators.scan import LARGE_KEYS_CONF, WIDTH_CONF, Running, large_keys, ordered_scan, use_buckets
+from eventfold.plans import ticks
 
 
 def _rows(n: int):
@@ -60,3 +62,40 @@ def test_scans_that_follow_one_another_read_their_input_once(spark):
     scans = lambda df: df._jdf.queryExecution().sparkPlan().toString().count("FileScan")
     assert scans(thrice) == scans(once) == 2
     assert thrice.filter("a = b and b = c").count() == 400
+
+
+def test_only_large_keys_are_cut_into_buckets(spark):
+    events, _ = _rows(3000)
+    rows = spark.createDataFrame(events, "key string, seq long, sub long")
+    width, keys = large_keys([rows], rows_per_bucket=100)
+    assert keys == ["hot"] and 1 < width < 3000
+    assert large_keys([rows], rows_per_bucket=10_000) == (float("inf"), [])
+
+
+def test_ticks_of_large_and_small_games_find_the_same_state(spark):
+    rnd = random.Random(5)
+    tick_rows, directions, entries = [], [], []
+    for seq in range(1, 1500):
+        key, ts = ("hot" if rnd.random() < 0.5 else f"k{rnd.randrange(6)}"), dt.datetime(2025, 3, 3) + dt.timedelta(seconds=seq)
+        kind = rnd.random()
+        if kind < 0.3:
+            tick_rows.append((key, seq, 0, ts))
+        elif kind < 0.4:
+            directions.append((key, seq, 0, ts, rnd.choice(["NORTH", "SOUTH", "WEST", "EAST", None])))
+        else:
+            entries.append((key, seq, 0, ts, rnd.randrange(5), rnd.randrange(5), rnd.random() < 0.55, rnd.choice(["SNAKE", "SNAKE", "WALL"])))
+    env = "key string, seq long, sub long, ts timestamp"
+    logs = [
+        spark.createDataFrame(tick_rows, env), spark.createDataFrame(directions, env + ", direction string"),
+        spark.createDataFrame(entries, env + ", x int, y int, busy boolean, kind string"),
+    ]
+    found = []
+    try:
+        for width, keys in ((float("inf"), []), (60.0, ["hot"]), (60.0, [])):
+            use_buckets(spark, width, keys)
+            found.append(sorted(map(str, ticks.evaluate_ticks(*logs).collect())))
+    finally:
+        spark.conf.unset(WIDTH_CONF)
+        spark.conf.unset(LARGE_KEYS_CONF)
+    assert len(found[0]) > 100
+    assert found[0] == found[1] == found[2]
