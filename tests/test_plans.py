@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from eventfold.operators.scan import set_bucket_width
-from eventfold.plans import moves, rebuild, tables, ticks
+from eventfold.plans import moves, quality, rebuild, tables, ticks
 from eventfold.sources.logs import read_table
 
 NAMES = ["input_log", "status_log", "direction_log", "entry_log", "tick_log"]
@@ -91,3 +91,7 @@ def test_tick_lookups_share_one_shuffle(spark, logs):
     finally:
         spark.conf.unset("eventfold.scan.bucketWidth")
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_validation_shuffles_each_log_once(spark, logs):
+    assert _plan(quality.validate_logs(logs)).count("Exchange hashpartitioning") == len(quality.LOG_NAMES)
