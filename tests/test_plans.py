@@ -93,5 +93,14 @@ def test_tick_lookups_share_one_shuffle(spark, logs):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_late_rows_shuffle_each_log_once(spark, logs):
+    spark.conf.set("eventfold.scan.bucketWidth", "inf")
+    try:
+        plan = _plan(quality.late_rows(logs))
+    finally:
+        spark.conf.unset("eventfold.scan.bucketWidth")
+    assert plan.count("Exchange hashpartitioning") == len(quality.LOG_NAMES)
+
+
 def test_validation_shuffles_each_log_once(spark, logs):
     assert _plan(quality.validate_logs(logs)).count("Exchange hashpartitioning") == len(quality.LOG_NAMES)
