@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventfold.operators.transforms import distinct_rows
 from eventfold.schemas import DIRECTIONS, ENTRY_STRUCT, KINDS, STATUSES
 
 ENTRY_TOPICS = ["game_table_entries", "position_usage"]
@@ -411,7 +412,7 @@ def entry_payload(x: Column, y: Column, busy: Column, kind: Column) -> Column:
 
 def encode_entries(entries: DataFrame) -> DataFrame:
     """Board entries as keyed JSON messages for the entry topic, one per distinct row."""
-    return entries.distinct().select(
+    return distinct_rows(entries).select(
         "key", "seq", "sub", F.col("key").alias("msg_key"),
         entry_payload(F.col("x"), F.col("y"), F.col("busy"), F.col("kind")).alias("payload"),
     )

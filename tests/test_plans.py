@@ -3,10 +3,13 @@ and push filters and column pruning into the Parquet scan."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from eventfold.operators.scan import set_bucket_width
 from eventfold.plans import moves, quality, rebuild, tables, ticks
+from eventfold.sources import raw
 from eventfold.sources.logs import read_table
 
 NAMES = ["input_log", "status_log", "direction_log", "entry_log", "tick_log"]
@@ -16,6 +19,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _normal(df) -> str:
+    """The plan without the numbers of its columns."""
+    return re.sub(r"#\d+L?", "", _plan(df))
+
+
 @pytest.fixture(scope="module")
 def logs(spark, sf001):
     t = {n: read_table(spark, sf001, n) for n in NAMES}
@@ -104,3 +112,7 @@ def test_late_rows_shuffle_each_log_once(spark, logs):
 
 def test_validation_shuffles_each_log_once(spark, logs):
     assert _plan(quality.validate_logs(logs)).count("Exchange hashpartitioning") == len(quality.LOG_NAMES)
+
+
+def test_exported_entries_stay_together_by_game_and_hour(spark, logs):
+    assert "hashpartitioning(key, _hour" in _normal(raw.encode_entries(logs["entry_log"]))
