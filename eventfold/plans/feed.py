@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.game import END_MESSAGE, cell_message
-from eventfold.operators.transforms import merge_logs
+from eventfold.operators.transforms import distinct_rows, merge_logs
 from eventfold.sources.logs import write_log
 
 CHANGE_FEED_SQL = """
@@ -37,7 +37,7 @@ def end_messages(statuses: DataFrame) -> DataFrame:
 def change_feed(entries: DataFrame, statuses: DataFrame) -> DataFrame:
     """One message per distinct entry row and one red end marker per distinct ENDED
     row; other statuses and deletes give none."""
-    return merge_logs(entry_messages(entries.distinct()), end_messages(statuses.distinct()))
+    return merge_logs(entry_messages(distinct_rows(entries)), end_messages(statuses.distinct()))
 
 
 def write_change_feed(feed: DataFrame, target: str, mode: str = "append") -> None:

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from eventfold.operators.scan import set_bucket_width
-from eventfold.plans import moves, quality, rebuild, tables, ticks
+from eventfold.plans import feed, moves, quality, rebuild, tables, ticks
 from eventfold.sources import raw
 from eventfold.sources.logs import read_table
 
@@ -116,3 +116,7 @@ def test_validation_shuffles_each_log_once(spark, logs):
 
 def test_exported_entries_stay_together_by_game_and_hour(spark, logs):
     assert "hashpartitioning(key, _hour" in _normal(raw.encode_entries(logs["entry_log"]))
+
+
+def test_display_messages_stay_together_by_game_and_hour(spark, logs):
+    assert "hashpartitioning(key, _hour" in _normal(feed.change_feed(logs["entry_log"], logs["status_log"]))
