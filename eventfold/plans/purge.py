@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.operators.transforms import merge_logs
+from eventfold.operators.transforms import distinct_rows, merge_logs
 from eventfold.plans.quality import LOG_NAMES
 from eventfold.sources.logs import write_log
 
@@ -29,7 +29,7 @@ def deletion_cuts(statuses: DataFrame) -> DataFrame:
 def purge(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """A log's distinct rows without those up to their game's last delete."""
     kept = F.col("cut").isNull() | (F.struct("seq", "sub") > F.col("cut"))
-    return rows.distinct().join(cuts, "key", "left").filter(kept).drop("cut")
+    return distinct_rows(rows).join(cuts, "key", "left").filter(kept).drop("cut")
 
 
 def purged_rows(logs: dict[str, DataFrame]) -> DataFrame:

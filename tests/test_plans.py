@@ -8,7 +8,7 @@ import re
 import pytest
 
 from eventfold.operators.scan import set_bucket_width
-from eventfold.plans import feed, moves, quality, rebuild, tables, ticks
+from eventfold.plans import feed, moves, purge, quality, rebuild, tables, ticks
 from eventfold.sources import raw
 from eventfold.sources.logs import read_table
 
@@ -120,3 +120,8 @@ def test_exported_entries_stay_together_by_game_and_hour(spark, logs):
 
 def test_display_messages_stay_together_by_game_and_hour(spark, logs):
     assert "hashpartitioning(key, _hour" in _normal(feed.change_feed(logs["entry_log"], logs["status_log"]))
+
+
+def test_purged_logs_stay_together_by_game_and_hour(spark, logs):
+    kept = purge.purge(logs["entry_log"], purge.deletion_cuts(logs["status_log"]))
+    assert "hashpartitioning(key, _hour" in _normal(kept)
