@@ -280,9 +280,14 @@ def topic_rules(topic: str, v: Column, k: Column) -> list[tuple[str, Column]]:
 
 
 def _parsed(raw: DataFrame, topics: list[str]) -> DataFrame:
+    """Distinct messages with their parsed payload and key.
+
+    The parsed values come out of a generator.  As plain columns, Spark would copy their
+    expressions into every filter, and parse each text again for every rule.
+    """
     msgs = distinct_messages(raw.filter(F.col("topic").isin(*topics)))
     key = F.when(F.col("topic") == "position_usage", _json(F.col("msg_key")))
-    return msgs.withColumns({"_v": _json(F.col("payload")), "_k": key})
+    return msgs.select("*", F.inline(F.array(F.struct(_json(F.col("payload")).alias("_v"), key.alias("_k")))))
 
 
 def _reason(topic: str) -> Column:

@@ -9,6 +9,7 @@ import pytest
 
 from eventfold.operators.scan import set_bucket_width
 from eventfold.plans import feed, moves, purge, quality, rebuild, tables, ticks
+from eventfold.schemas import TABLE_SCHEMAS
 from eventfold.sources import raw
 from eventfold.sources.logs import read_table
 
@@ -125,3 +126,10 @@ def test_display_messages_stay_together_by_game_and_hour(spark, logs):
 def test_purged_logs_stay_together_by_game_and_hour(spark, logs):
     kept = purge.purge(logs["entry_log"], purge.deletion_cuts(logs["status_log"]))
     assert "hashpartitioning(key, _hour" in _normal(kept)
+
+
+def test_payloads_are_not_parsed_again_for_each_rule(spark):
+    records = spark.createDataFrame([], TABLE_SCHEMAS["raw_records"])
+    for rows in (raw.quarantine_payloads(records), raw.decode_entries(records), raw.decode_enriched_ticks(records)):
+        parsing = [line for line in _plan(rows).splitlines() if "parseJson" in line]
+        assert parsing and not any("Filter" in line for line in parsing)
