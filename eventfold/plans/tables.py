@@ -126,8 +126,12 @@ def snake_heads(entries: DataFrame) -> DataFrame:
 
 def cell_occupancy(entries: DataFrame) -> DataFrame:
     """Newest entry per game and cell, of either kind; released cells stay with
-    busy false and a restart clears nothing."""
-    cells = entries.select("key", "x", "y", "seq", "sub", "ts", "busy", "kind")
+    busy false and a restart clears nothing.
+
+    Entries are dealt by cell before they are folded.  Folding in the tasks that read them would
+    sort each one's rows, and a small file can hold very many entries.
+    """
+    cells = entries.select("key", "x", "y", "seq", "sub", "ts", "busy", "kind").repartition("key", "x", "y")
     return latest_per_key(cells, ["key", "x", "y"], ["seq", "sub"]).select(
         "key", "x", "y", "busy", "kind", "seq", "sub", "ts"
     )

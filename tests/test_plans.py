@@ -133,3 +133,10 @@ def test_payloads_are_not_parsed_again_for_each_rule(spark):
     for rows in (raw.quarantine_payloads(records), raw.decode_entries(records), raw.decode_enriched_ticks(records)):
         parsing = [line for line in _plan(rows).splitlines() if "parseJson" in line]
         assert parsing and not any("Filter" in line for line in parsing)
+
+
+def test_entries_are_dealt_by_cell_before_they_are_sorted(spark):
+    entries = spark.createDataFrame([], TABLE_SCHEMAS["entry_log"])
+    steps = _plan(tables.cell_occupancy(entries)).splitlines()
+    last = lambda name: max(n for n, step in enumerate(steps) if name in step)
+    assert last("Exchange") > last("Aggregate")
