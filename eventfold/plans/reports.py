@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventfold.functions.game import is_move_key
+from eventfold.functions.game import END_MESSAGE, cell_message, is_move_key
 from eventfold.operators.scan import Running, ordered_scan
-from eventfold.plans.feed import CHANGE_FEED_SQL, change_feed
+from eventfold.plans.feed import CHANGE_FEED_SQL, end_messages
 from eventfold.plans.heartbeats import HEARTBEATS_SQL, running_intervals
 from eventfold.plans.presses import JUDGED_PRESSES_SQL, judged_presses
 from eventfold.plans.quality import SESSION_SUMMARY_SQL, session_summary
@@ -111,14 +111,16 @@ def session_replays(entries: DataFrame, statuses: DataFrame) -> DataFrame:
     Messages before a game's first start belong to no session.  Messages of the same order
     stand entry first, then status.
     """
-    starts = statuses.filter(F.col("status") == "INITIALIZING").select(
-        "key", "seq", "sub", "ts", F.lit("").alias("source"), F.lit(0).alias("_side")
-    )
-    rows = change_feed(entries, statuses).withColumn("_side", F.lit(1)).unionByName(starts, allowMissingColumns=True)
+    env = ["key", "seq", "sub", "ts"]
+    shown = entries.select(*env, "x", "y", "busy", "kind", F.lit("entry").alias("source"), F.lit(1).alias("_side"))
+    ends = end_messages(statuses).select(*env, "source", F.lit(1).alias("_side"))
+    starts = statuses.filter(F.col("status") == "INITIALIZING").select(*env, F.lit("").alias("source"), F.lit(0).alias("_side"))
+    rows = shown.unionByName(ends, allowMissingColumns=True).unionByName(starts, allowMissingColumns=True)
     is_start = F.col("_side") == 0
+    # copies go in the shuffle of the scan; messages are made after it, as cells take less room
     scanned = ordered_scan(
-        rows, ["key"], ["seq", "_side", "sub", "source"], [Running("start_seq", "last", F.when(is_start, F.col("seq")))]
-    )
+        rows, ["key"], ["seq", "_side", "sub", "source"], [Running("start_seq", "last", F.when(is_start, F.col("seq")))], dedupe=True
+    ).withColumn("message", F.when(F.col("source") == "entry", cell_message("x", "y", "busy", "kind")).otherwise(END_MESSAGE))
     sessions = scanned.filter(F.col("start_seq").isNotNull()).groupBy("key", "start_seq").agg(
         F.min_by("ts", F.when(is_start, F.col("sub"))).alias("start_ts"),
         F.sort_array(F.collect_list(F.when(~is_start, F.struct("seq", "sub", "source", "ts", "message")))).alias("_all"),

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from eventfold.operators.scan import set_bucket_width
-from eventfold.plans import feed, moves, purge, quality, rebuild, tables, ticks
+from eventfold.plans import feed, moves, purge, quality, rebuild, reports, tables, ticks
 from eventfold.schemas import TABLE_SCHEMAS
 from eventfold.sources import raw
 from eventfold.sources.logs import read_table
@@ -140,3 +140,12 @@ def test_entries_are_dealt_by_cell_before_they_are_sorted(spark):
     steps = _plan(tables.cell_occupancy(entries)).splitlines()
     last = lambda name: max(n for n, step in enumerate(steps) if name in step)
     assert last("Exchange") > last("Aggregate")
+
+
+def test_session_replays_take_one_shuffle(spark):
+    spark.conf.set("eventfold.scan.bucketWidth", "inf")
+    try:
+        entries, statuses = (spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in ("entry_log", "status_log"))
+        assert _plan(reports.session_replays(entries, statuses)).count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.unset("eventfold.scan.bucketWidth")
