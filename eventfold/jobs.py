@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.operators.scan import bucket_width, large_keys, use_buckets
+from eventfold.operators.scan import ROWS_CONF, bucket_width, large_keys, use_buckets
 from eventfold.plans import (
     admin, delivery, feed, heartbeats as beats, imports, moves, presses, publish, purge, quality, rebuild, repairs, reports,
     restore, routing, snapshots, tables, ticks,
@@ -23,8 +23,17 @@ from eventfold.sources.logs import read_table, write_log
 from eventfold.streaming import jobs as streams
 
 
+_COUNTS: dict[tuple[str, str], int] = {}
+
+
 def _logs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]
+    """Read logs and note how many rows they hold together, which sizes the job's partitions."""
+    logs = [read_table(spark, folder, n) for n in names]
+    for name, log in zip(names, logs, strict=True):
+        if (folder, name) not in _COUNTS:
+            _COUNTS[folder, name] = log.count()
+    spark.conf.set(ROWS_CONF, str(sum(_COUNTS[folder, n] for n in names)))
+    return logs
 
 
 _WIDTHS: dict[tuple[str, tuple[str, ...]], tuple[float, list[str]]] = {}

@@ -93,6 +93,22 @@ def large_keys(logs: list[DataFrame], col: str = "seq", rows_per_bucket: int = D
     return max(1.0, span * rows_per_bucket / sum(r["n"] for r in large)), sorted(r["key"] for r in large)
 
 
+#: So many rows at most are sorted in one partition, on average; more would not fit a task's memory.
+ROWS_PER_PARTITION = 500_000
+ROWS_CONF = "eventfold.scan.rows"
+
+
+def deal(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt by ``keys`` over partitions whose number grows with the job's input.
+
+    Small inputs take the session's number.  ``ROWS_CONF`` holds the rows that the job reads; it
+    only sizes partitions, so a stale value never changes a result.
+    """
+    conf = df.sparkSession.conf
+    wanted = -(-int(conf.get(ROWS_CONF, None) or 0) // ROWS_PER_PARTITION)
+    return df.repartition(wanted, *keys) if wanted > int(conf.get("spark.sql.shuffle.partitions")) else df.repartition(*keys)
+
+
 def use_buckets(spark: SparkSession, width: float, keys: list[str]) -> None:
     """Keep a bucket width, and the keys it is for, in the session conf; no keys stand for all."""
     spark.conf.set(WIDTH_CONF, repr(width))
@@ -163,18 +179,18 @@ def ordered_scan(
 
     if math.isinf(width):
         if dedupe:
-            df = df.repartition(*keys).dropDuplicates()
+            df = deal(df, *keys).dropDuplicates()
         return _single_level(df, keys, order_cols, aggs, totals)
 
     part = keys + [_B]
     base = with_bucket(df, first, width)
     if dedupe:
-        base = base.repartition(*part).dropDuplicates()
+        base = deal(base, *part).dropDuplicates()
     # Rows and bucket totals both read the stored rows, so scans that follow one another
     # compute their input once each instead of twice as often at every step.
     path = f"{scratch_root(df.sparkSession)}/scan-{uuid.uuid4().hex}"
     base.write.parquet(path)
-    base = df.sparkSession.read.schema(base.schema).parquet(path)
+    base = deal(df.sparkSession.read.schema(base.schema).parquet(path), *part)
 
     # Level 1: running values inside each (key, bucket).
     w_inc = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)

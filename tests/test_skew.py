@@ -12,7 +12,9 @@ import random
 from pyspark.sql import functions as F
 
 from eventfold.operators.lookup import State, lookup_asof
-from eventfold.operators.scan import LARGE_KEYS_CONF, WIDTH_CONF, Running, large_keys, ordered_scan, use_buckets
+from eventfold.operators.scan import (
+    LARGE_KEYS_CONF, ROWS_CONF, ROWS_PER_PARTITION, WIDTH_CONF, Running, deal, large_keys, ordered_scan, use_buckets,
+)
 from eventfold.plans import ticks
 
 
@@ -99,3 +101,15 @@ def test_ticks_of_large_and_small_games_find_the_same_state(spark):
         spark.conf.unset(LARGE_KEYS_CONF)
     assert len(found[0]) > 100
     assert found[0] == found[1] == found[2]
+
+
+def test_partitions_grow_with_the_rows_a_job_reads(spark):
+    """Sorting more rows than fit a task's memory would spill them."""
+    rows = spark.createDataFrame([("a", n, 0) for n in range(20)], "key string, seq long, v int")
+    spark.conf.set(ROWS_CONF, str(40 * ROWS_PER_PARTITION))
+    try:
+        assert deal(rows, "key").rdd.getNumPartitions() == 40
+        scanned = ordered_scan(rows, ["key"], ["seq"], [Running("total", "sum", F.col("v"))], width=float("inf"), dedupe=True)
+        assert scanned.rdd.getNumPartitions() == 40
+    finally:
+        spark.conf.unset(ROWS_CONF)
