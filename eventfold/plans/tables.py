@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventfold.functions.game import colour_of
 from eventfold.operators.changelog import fold_changelog, latest_per_key, with_next_order
 from eventfold.operators.queue import live_items, oldest_after_each
+from eventfold.operators.scan import deal
 
 STATUS_TABLE_SQL = """
 SELECT key, status, seq, sub, ts FROM (
@@ -131,8 +132,8 @@ def cell_occupancy(entries: DataFrame) -> DataFrame:
     Entries are dealt by cell before they are folded.  Folding in the tasks that read them would
     sort each one's rows, and a small file can hold very many entries.
     """
-    cells = entries.select("key", "x", "y", "seq", "sub", "ts", "busy", "kind").repartition("key", "x", "y")
-    return latest_per_key(cells, ["key", "x", "y"], ["seq", "sub"]).select(
+    cells = entries.select("key", "x", "y", "seq", "sub", "ts", "busy", "kind")
+    return latest_per_key(deal(cells, "key", "x", "y"), ["key", "x", "y"], ["seq", "sub"]).select(
         "key", "x", "y", "busy", "kind", "seq", "sub", "ts"
     )
 
