@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.game import axis_of, intended_direction, is_admin_key, is_move_key, step_dx, step_dy
-from eventfold.operators.scan import Running, ordered_scan
+from eventfold.operators.scan import Running, deal, ordered_scan
 from eventfold.plans.admin import seed_games
 from eventfold.schemas import BOARD_HEIGHT, BOARD_WIDTH, DIRECTIONS, SEED_BODY
 
@@ -212,8 +212,9 @@ def rebuild_paths(
     """
     order = order or ["seq", "sub"]
     hx, hy = SEED_BODY[-1]
-    t = ticks.select("key", *order, "ts").distinct()
-    inits = statuses.filter(F.col("status") == "INITIALIZING").select("key", *order, "ts").distinct().drop("ts")
+    # copies drop in the shuffle of the first scan
+    t = ticks.select("key", *order, "ts")
+    inits = statuses.filter(F.col("status") == "INITIALIZING").select("key", *order, "ts")
     dirs = directions.select("key", *order, F.struct("direction").alias("_dir"))
     rows = (
         t.withColumn("_side", F.lit(0))
@@ -227,7 +228,7 @@ def rebuild_paths(
             Running("_session", "sum", F.when(is_init, 1).otherwise(0)),
             Running("_d", "last", F.col("_dir")),
         ],
-        width=bucket_width,
+        width=bucket_width, dedupe=True,
     )
     kept = scanned.filter(
         (F.col("_side") == 0) & (F.col("_session") > 0) & F.col("_d.direction").isin(*DIRECTIONS)
@@ -333,7 +334,7 @@ def entry_drift(entries: DataFrame, ticks: DataFrame, directions: DataFrame, sta
     restart that left the old body on the board shows up here.
     """
     cols = ["x", "y", "busy", "kind"]
-    recorded = entries.select("key", "seq", "sub", *[F.col(c).alias(f"recorded_{c}") for c in cols]).distinct()
+    recorded = deal(entries.select("key", "seq", "sub", *[F.col(c).alias(f"recorded_{c}") for c in cols]), "key", "seq", "sub").distinct()
     implied = implied_entries(ticks, directions, statuses).select(
         "key", "seq", "sub", *[F.col(c).alias(f"rebuilt_{c}") for c in cols]
     )
