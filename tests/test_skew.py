@@ -11,11 +11,12 @@ import random
 
 from pyspark.sql import functions as F
 
+from eventfold.operators.intervals import grid_points
 from eventfold.operators.lookup import State, lookup_asof
 from eventfold.operators.scan import (
     LARGE_KEYS_CONF, ROWS_CONF, ROWS_PER_PARTITION, WIDTH_CONF, Running, deal, large_keys, ordered_scan, use_buckets,
 )
-from eventfold.plans import ticks
+from eventfold.plans import admin, ticks
 
 
 def _rows(n: int):
@@ -113,3 +114,18 @@ def test_partitions_grow_with_the_rows_a_job_reads(spark):
         assert scanned.rdd.getNumPartitions() == 40
     finally:
         spark.conf.unset(ROWS_CONF)
+
+
+def test_rows_that_grow_into_many_are_spread_over_tasks(spark):
+    """Few bytes can stand for very many heartbeats or starting entries.  The game is made up for the test."""
+    start = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    day = dt.timedelta(days=1)
+    # the second stretch begins within the first, as clocks may be set back
+    stretches = spark.createDataFrame([("a", start, start + day), ("a", start + day / 2, start + 2 * day)], "key string, start timestamp, end timestamp")
+    points = grid_points(stretches, ["key"], "start", "end", 500_000).withColumn("task", F.spark_partition_id())
+    found = points.agg(F.count("*"), F.count_distinct("tick_ts"), F.count_distinct("task")).first()
+    assert found[:2] == (4 * 86_400, 4 * 86_400) and found[2] > 4
+
+    starts = spark.createDataFrame([(f"k{n}", n, 0, start, "INITIALIZING") for n in range(40)], "key string, seq long, sub long, ts timestamp, status string")
+    seeds = admin.seed_games(starts).groupBy(F.spark_partition_id()).count().collect()
+    assert len(seeds) > 4 and sum(r["count"] for r in seeds) == 40 * 85
