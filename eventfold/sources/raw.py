@@ -322,6 +322,30 @@ def decode_cell_usage(raw: DataFrame) -> DataFrame:
     )
 
 
+def judged_entries(raw: DataFrame) -> DataFrame:
+    """Distinct board-entry and cell-usage messages, each parsed and judged once.
+
+    ``reason`` is the first rule that a payload breaks, ``game_id`` is null where the key is not
+    valid, and ``entry`` holds the values of a valid message.
+    """
+    by_topic = lambda find: F.coalesce(*(F.when(F.col("topic") == topic, find(topic)) for topic in ENTRY_TOPICS))
+    judged = _parsed(raw, ENTRY_TOPICS).withColumns({"reason": by_topic(_reason), "_named": by_topic(_key_ok)})
+    game = F.when(F.col("topic") == "position_usage", F.variant_get(F.col("_k"), "$.gameId", "string")).otherwise(F.col("msg_key"))
+    valid = F.col("_named") & F.col("payload").isNotNull() & F.col("reason").isNull()
+    return judged.select(
+        "rec_id", "topic", *POSITION, "msg_key", "ts", "payload", "reason",
+        F.when(F.col("_named"), game).alias("game_id"), F.when(valid, entry_value(F.col("_v"))).alias("entry"),
+    )
+
+
+def valid_entries(judged: DataFrame, keep_position: bool = False) -> DataFrame:
+    """The typed rows of ``judged_entries``, deletes included."""
+    delete = F.col("payload").isNull()
+    return judged.filter(F.col("game_id").isNotNull() & (delete | F.col("reason").isNull())).select(
+        "rec_id", "topic", *(POSITION if keep_position else []), "game_id", "ts", "entry.*", delete.alias("deleted")
+    )
+
+
 def decode_entries(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     """Board-entry and cell-usage records as typed rows, deletes included.
 
@@ -329,21 +353,7 @@ def decode_entries(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     message key.  A null payload with a valid key is a delete with null values.
     ``keep_position`` also keeps each message's partition and offset.
     """
-    position = POSITION if keep_position else []
-    out = None
-    for topic in ENTRY_TOPICS:
-        p = _parsed(raw, [topic])
-        game = F.variant_get(F.col("_k"), "$.gameId", "string") if topic == "position_usage" else F.col("msg_key")
-        value = entry_value(F.col("_v"))
-        delete = F.col("payload").isNull()
-        rows = p.filter(_key_ok(topic) & (delete | _reason(topic).isNull())).select(
-            "rec_id", "topic", *position, game.alias("game_id"), "ts",
-            F.when(~delete, value.x).alias("x"), F.when(~delete, value.y).alias("y"),
-            F.when(~delete, value.busy).alias("busy"), F.when(~delete, value.kind).alias("kind"),
-            delete.alias("deleted"),
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    return valid_entries(judged_entries(raw), keep_position)
 
 
 def decode_changelogs(raw: DataFrame, keep_position: bool = False) -> DataFrame:
@@ -404,8 +414,12 @@ def quarantine_payloads(raw: DataFrame, topics: list[str] | None = None) -> Data
     rule as reason.  Null payloads never land here."""
     topics = topics or ALL_TOPICS
     reason = F.coalesce(*(F.when(F.col("topic") == topic, _reason(topic)) for topic in topics))
-    broken = _parsed(raw, topics).filter(F.col("payload").isNotNull()).withColumn("reason", reason)
-    return broken.filter(F.col("reason").isNotNull()).select(
+    return broken_messages(_parsed(raw, topics).filter(F.col("payload").isNotNull()).withColumn("reason", reason))
+
+
+def broken_messages(judged: DataFrame) -> DataFrame:
+    """The messages whose payload breaks a rule, as they came and with the ``reason``."""
+    return judged.filter(F.col("payload").isNotNull() & F.col("reason").isNotNull()).select(
         "rec_id", "topic", "kafka_partition", "kafka_offset", "msg_key", "ts", "payload", "reason"
     )
 

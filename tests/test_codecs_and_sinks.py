@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventfold.operators.snapshot import fold_load, merge_load, visible
 from eventfold.plans import routing, snapshots, tables
+from eventfold.schemas import TABLE_SCHEMAS
 from eventfold.sources import raw
 from eventfold.sources.logs import read_table
 
@@ -130,3 +131,9 @@ def test_decoding_takes_exactly_one_object_with_a_time_in_range(spark):
     decoded = {r.rec_id for r in raw.decode_ticks(records).selectExpr("rec_id", "unix_micros(occurred_at) as t").collect() if r.t is not None}
     assert decoded == set(range(len(good)))
     assert {r.rec_id for r in raw.quarantine_payloads(records).collect()} == set(range(len(good), len(rows)))
+
+
+def test_entry_messages_of_all_topics_are_judged_in_one_pass(spark):
+    records = spark.createDataFrame([], TABLE_SCHEMAS["raw_records"])
+    plan = raw.decode_entries(records.repartition(2))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Aggregate") == 1
